@@ -98,6 +98,17 @@ def stage_flagged(spark: SparkSession, flagged: DataFrame, issue_col: str = ISSU
     return staged, path
 
 
+def stage_rows(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a new folder in the shared work area and read it back.
+
+    Later steps read the written copy, so its lineage ends here and a lost
+    executor costs a re-read of these files rather than a recomputation.
+    """
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def _drop_path(spark: SparkSession, path: str) -> None:
     fs, jpath = hadoop_fs(spark, path)
     if fs.exists(jpath):
