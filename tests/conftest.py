@@ -48,3 +48,8 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(_data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    return _data_root()
