@@ -1,0 +1,245 @@
+"""Cleaning landed files incrementally, each file once, resumable after a stop.
+
+Files of the landing manifest are taken in landing order, a fixed number per
+load batch.  Every batch runs the cleaning verdicts over its rows; a valid row
+whose key any earlier batch saw (flagged or not) is a duplicate.  Clean rows are
+appended to the month partitions and bad rows to the quarantine.
+
+The durable log has two parts, both Parquet tables partitioned by batch:
+
+* ``log/planned`` - the files of each batch, written before any output;
+* ``log/done``    - one row of counts per finished batch, written last.
+
+A run first finishes a planned batch that has no done row (a stop during that
+batch), reading its file list from the log, and then plans new batches from
+the files the log does not name.  Every output of batch ``n`` is written with a
+dynamic partition overwrite that carries ``batch_id=n`` in its partition
+values, so redoing a batch replaces exactly what the stopped attempt wrote.
+Readers keep only rows of done batches.
+
+The 10% gate applies per batch: a failing batch writes its quarantine for
+inspection but publishes nothing and is not marked done, and processing stops
+with :class:`QualityGateError` (carrying the batch id) until it is resolved.
+It is resolved either by fixing the landed rows and running again, or by
+approving the reviewed batch: a run given its id in ``approved`` publishes it
+whatever its bad rate.  Files without rows are logged like any other file.
+
+What reaches the driver per batch is its file list (at most
+``files_per_batch`` entries, which is also what bounds the broadcast of the
+list into the row scan) and one row of counts.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vellum.functions.columns import is_blank
+from vellum.operators.metrics import DEFAULT_THRESHOLD, QualityGateError, RunMetrics, check_gate, run_summary
+from vellum.operators.verdicts import ISSUE, add_date_parts
+from vellum.schema import DATE_PART_COLUMNS, KEY_COLUMNS, PUBLISHED_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS
+from vellum.session import work_path
+from vellum.sources import tables
+from vellum.sources.csv_files import CSV_OPTIONS
+from vellum.streaming.batches import BATCH, path_exists, write_batch
+from vellum.streaming.curation import _SEEN, flag_batch
+
+log = logging.getLogger("vellum.incremental")
+
+DEFAULT_FILES_PER_BATCH = 8
+
+PLAN_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType(), True),
+        T.StructField("file_path", T.StringType(), True),
+        T.StructField("landed_at", T.TimestampType(), True),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class IncrementalPaths:
+    """Folders of one incremental cleaning job, all under ``root``."""
+
+    root: str
+
+    @property
+    def publication(self) -> str:
+        return f"{self.root}/published"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
+    @property
+    def seen_keys(self) -> str:
+        return f"{self.root}/seen_keys"
+
+    @property
+    def planned(self) -> str:
+        return f"{self.root}/log/planned"
+
+    @property
+    def done(self) -> str:
+        return f"{self.root}/log/done"
+
+
+@dataclass(frozen=True)
+class BatchOutcome:
+    batch_id: int
+    files: int
+    metrics: RunMetrics
+
+
+def _max_batch(spark: SparkSession, path: str) -> int | None:
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+
+
+def _done_batches(spark: SparkSession, paths: IncrementalPaths) -> DataFrame:
+    return spark.read.parquet(paths.done).select(BATCH).distinct()
+
+
+def next_batch(spark: SparkSession, manifest: DataFrame, paths: IncrementalPaths, files_per_batch: int) -> tuple[int, DataFrame] | None:
+    """The batch to run next and its files: an unfinished planned batch, else a new plan; None when all files are done."""
+    last_planned = _max_batch(spark, paths.planned)
+    last_done = _max_batch(spark, paths.done)
+    if last_planned is not None and (last_done is None or last_done < last_planned):
+        plan = spark.read.parquet(paths.planned).where(F.col(BATCH) == last_planned).drop(BATCH)
+        return last_planned, plan
+    batch_id = 0 if last_planned is None else last_planned + 1
+    files = manifest.select(F.col("file_id").cast("long"), "file_path", "landed_at")
+    if last_planned is not None:
+        logged = spark.read.parquet(paths.planned).select("file_id")
+        files = files.join(logged, "file_id", "left_anti")
+    chosen = files.orderBy("landed_at", "file_id").limit(files_per_batch).collect()
+    if not chosen:
+        return None
+    write_batch(spark.createDataFrame(chosen, PLAN_SCHEMA).coalesce(1), paths.planned, batch_id)
+    return batch_id, spark.createDataFrame(chosen, PLAN_SCHEMA)
+
+
+def _write_quarantine(bad: DataFrame, path: str, batch_id: int) -> None:
+    # CSV binds columns by position on read, so the order is fixed here.
+    ordered = [c for c in RAW_COLUMNS if c in bad.columns] + [c for c in bad.columns if c not in RAW_COLUMNS]
+    (
+        bad.select(*ordered)
+        .withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_OPTIONS)
+        .partitionBy(BATCH)
+        .csv(path)
+    )
+
+
+def run_file_batch(
+    spark: SparkSession,
+    raw: DataFrame,
+    plan: DataFrame,
+    batch_id: int,
+    paths: IncrementalPaths,
+    threshold: float = DEFAULT_THRESHOLD,
+    required: Sequence[str] = tuple(REQUIRED_COLUMNS),
+    keys: Sequence[str] = tuple(KEY_COLUMNS),
+) -> RunMetrics:
+    """Clean the rows of the planned files; raise :class:`QualityGateError` when the batch fails the gate."""
+    keys = list(keys)
+    # The plan holds at most files_per_batch rows, so broadcasting it is bounded.
+    files = F.broadcast(plan.select(F.col("file_path").alias("source_file")))
+    rows = raw.join(files, "source_file", "left_semi")
+    flagged = flag_batch(spark, rows, batch_id, paths.seen_keys, required, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        metrics = RunMetrics.collect(run_summary(flagged.drop(_SEEN), threshold))
+        log.info("batch %d: %s", batch_id, metrics.log_line())
+        _write_quarantine(flagged.where(F.col(ISSUE).isNotNull()).drop(_SEEN), paths.quarantine, batch_id)
+        check_gate(metrics, threshold)
+        clean = add_date_parts(flagged.where(F.col(ISSUE).isNull()).drop(ISSUE, _SEEN))
+        write_batch(clean.hint("rebalance", *DATE_PART_COLUMNS), paths.publication, batch_id, DATE_PART_COLUMNS)
+        first_seen = flagged.where(~F.col(_SEEN) & ~is_blank(keys[0])).select(*keys).distinct()
+        write_batch(first_seen, paths.seen_keys, batch_id)
+    finally:
+        flagged.unpersist()
+    done = metrics.to_frame(spark).withColumn("files", F.lit(plan.count()).cast("long"))
+    write_batch(done.coalesce(1), paths.done, batch_id)
+    return metrics
+
+
+def process_landed_files(
+    spark: SparkSession,
+    raw: DataFrame,
+    manifest: DataFrame,
+    paths: IncrementalPaths,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    max_batches: int | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    approved: Collection[int] = (),
+) -> list[BatchOutcome]:
+    """Process pending files batch by batch; stop after ``max_batches``, at a failing batch, or when none is left."""
+    outcomes = []
+    while max_batches is None or len(outcomes) < max_batches:
+        step = next_batch(spark, manifest, paths, files_per_batch)
+        if step is None:
+            break
+        batch_id, plan = step
+        limit = 1.0 if batch_id in approved else threshold
+        try:
+            metrics = run_file_batch(spark, raw, plan, batch_id, paths, limit)
+        except QualityGateError as err:
+            err.batch_id = batch_id
+            raise
+        outcomes.append(BatchOutcome(batch_id, plan.count(), metrics))
+    return outcomes
+
+
+def _committed(spark: SparkSession, path: str, paths: IncrementalPaths) -> DataFrame:
+    return spark.read.parquet(path).join(F.broadcast(_done_batches(spark, paths)), BATCH, "left_semi")
+
+
+def read_incremental_publication(spark: SparkSession, paths: IncrementalPaths) -> DataFrame:
+    """Published rows of all done batches, in the published column order."""
+    rows = _committed(spark, paths.publication, paths)
+    for c in DATE_PART_COLUMNS:
+        rows = rows.withColumn(c, F.col(c).cast("int"))
+    return rows.select(*PUBLISHED_COLUMNS)
+
+
+def read_incremental_quarantine(spark: SparkSession, paths: IncrementalPaths, schema: T.StructType) -> DataFrame:
+    """Quarantined rows of all done batches with their reason (``schema`` names the CSV columns)."""
+    from vellum.sources.csv_files import read_csv
+
+    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType(), True)])
+    rows = read_csv(spark, paths.quarantine, full, enforce_header=False)
+    return rows.join(F.broadcast(_done_batches(spark, paths)), BATCH, "left_semi").drop(BATCH)
+
+
+def incremental_curation_by_file(spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    """Clean the landed files in batches and return the publication.
+
+    The run stops after two batches and resumes from the log.  A batch that
+    fails the gate stops processing; it is then approved after review (its
+    quarantine has been written) and processing resumes with it.
+    """
+    raw = tables.drawing_revisions(spark, folder)
+    manifest = tables.landed_files(spark, folder)
+    paths = IncrementalPaths(work_path(spark, "incremental"))
+    approved: set[int] = set()
+    limit = 2
+    while True:
+        try:
+            process_landed_files(spark, raw, manifest, paths, files_per_batch, max_batches=limit, approved=approved)
+        except QualityGateError as stop:
+            log.warning("batch %d stopped processing: %s", stop.batch_id, stop)
+            approved.add(stop.batch_id)
+            continue
+        if limit is None:
+            break
+        limit = None
+    return read_incremental_publication(spark, paths)
