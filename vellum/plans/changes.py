@@ -133,7 +133,7 @@ def engineer_change_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return C.change_sessions(C.dedupe_changes(tables.revision_updates(spark, folder)))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- checking SQL
 
 _P = f"({PUBLISHED_ROWS_SQL})"
 _C = "(SELECT DISTINCT * FROM revision_updates)"

@@ -163,7 +163,7 @@ def validate_file_headers(spark: SparkSession, folder: str) -> DataFrame:
     return R.validate_file_headers(tables.landed_files(spark, folder))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- checking SQL
 
 
 def _blank(c: str) -> str:
