@@ -9,8 +9,8 @@ successor link).  They are what is known when a revision is issued:
 * the revision letter, upper-cased;
 * the client's tier, industry and country from the client master (matched on
   the normal form of the name) and the client itself;
-* the author's and the checker's names and the checker's discipline and site
-  from the engineer roster;
+* the author and the checker as roster entries (matched on the normal form of
+  the name) and the checker's discipline and site;
 * the calendar month of issue.
 
 A Spark ML pipeline indexes and one-hot encodes the categories (unseen values
@@ -56,6 +56,9 @@ CATEGORICAL = [
 
 # Category value for a missing or blank input; ML attribute names cannot be empty.
 NONE = "(none)"
+# Category value for a client or engineer name that matches no master or roster entry.  Names
+# map to master ids, so the number of categories is bounded by the master tables, not the data.
+UNMATCHED = "(unmatched)"
 
 
 def _cat(value: F.Column) -> F.Column:
@@ -71,11 +74,16 @@ def rejection_features(published: DataFrame, clients: DataFrame, engineers: Data
     labelled = published.where(F.col("status").isin(*LABELLED_STATUSES))
     with_client = with_client_id(labelled, clients)
     master = clients.select("client_id", "tier", "industry", "country")
-    roster = engineers.groupBy(normal_name("display_name").alias("_checker")).agg(
-        F.min("discipline").alias("_discipline"), F.min("site").alias("_site")
+    roster = engineers.groupBy(normal_name("display_name").alias("_name")).agg(
+        F.min("engineer_id").alias("_engineer_id"), F.min("discipline").alias("_discipline"), F.min("site").alias("_site")
     )
-    rows = with_client.join(master, "client_id", "left").withColumn("_checker", normal_name("checked_by"))
-    rows = rows.join(roster, "_checker", "left")
+    checkers = roster.select(
+        F.col("_name").alias("_checker"), F.col("_engineer_id").alias("_checker_id"), "_discipline", "_site"
+    )
+    authors = roster.select(F.col("_name").alias("_author"), F.col("_engineer_id").alias("_author_id"))
+    rows = with_client.join(master, "client_id", "left")
+    rows = rows.withColumn("_checker", normal_name("checked_by")).join(checkers, "_checker", "left")
+    rows = rows.withColumn("_author", normal_name("drawn_by")).join(authors, "_author", "left")
     issued = iso_date("issued_date")
     letter = F.upper(F.coalesce(strip_spaces("revision"), F.lit("")))
     return rows.select(
@@ -87,12 +95,12 @@ def rejection_features(published: DataFrame, clients: DataFrame, engineers: Data
         _norm("material").alias("f_material"),
         _norm("sheet_size").alias("f_sheet"),
         _cat(letter).alias("f_revision"),
-        F.coalesce(F.col("client_id").cast("string"), _norm("client_name")).alias("f_client"),
+        F.coalesce(F.col("client_id").cast("string"), F.lit(UNMATCHED)).alias("f_client"),
         _cat(F.col("tier")).alias("f_tier"),
         _cat(F.col("industry")).alias("f_industry"),
         _cat(F.col("country")).alias("f_country"),
-        _norm("drawn_by").alias("f_drawn_by"),
-        _cat(F.col("_checker")).alias("f_checked_by"),
+        F.coalesce(F.col("_author_id").cast("string"), F.lit(UNMATCHED)).alias("f_drawn_by"),
+        F.coalesce(F.col("_checker_id").cast("string"), F.lit(UNMATCHED)).alias("f_checked_by"),
         _cat(F.col("_discipline")).alias("f_checker_discipline"),
         _cat(F.col("_site")).alias("f_checker_site"),
         _cat(F.month(issued).cast("string")).alias("f_month"),
