@@ -42,7 +42,7 @@ def latest_changes(changes: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS))
     return changes.groupBy(*keys).agg(win).select(*keys, "_w.*")
 
 
-def _newer(w_at: Column, w_id: Column, cur_at: Column, cur_id: Column) -> Column:
+def is_newer_change(w_at: Column, w_id: Column, cur_at: Column, cur_id: Column) -> Column:
     """True when change (w_at, w_id) happened after the applied one (or none was applied)."""
     return w_id.isNotNull() & (cur_id.isNull() | (w_at > cur_at) | ((w_at == cur_at) & (w_id > cur_id)))
 
@@ -70,7 +70,7 @@ def apply_changes(current: DataFrame, winners: DataFrame, keys: Sequence[str] =
         *[F.col(c).alias(f"_v_{c}") for c in CHANGE_VALUE_COLUMNS],
     )
     joined = cur.join(w, keys, "left")
-    newer = _newer(F.col("_at"), F.col("_id"), F.col(LAST_CHANGED_AT), F.col(LAST_CHANGE_ID))
+    newer = is_newer_change(F.col("_at"), F.col("_id"), F.col(LAST_CHANGED_AT), F.col(LAST_CHANGE_ID))
     kept = joined.where(~(newer & (F.col("_op") == F.lit("D"))))
     out = []
     for c in cur.columns:

@@ -48,7 +48,7 @@ from vellum.session import work_path
 from vellum.sources import tables
 from vellum.sources.csv_files import CSV_OPTIONS
 from vellum.streaming.batches import BATCH, path_exists, write_batch
-from vellum.streaming.curation import _SEEN, flag_batch
+from vellum.streaming.curation import SEEN_COL, flag_batch
 
 log = logging.getLogger("vellum.incremental")
 
@@ -157,13 +157,13 @@ def run_file_batch(
     rows = raw.join(files, "source_file", "left_semi")
     flagged = flag_batch(spark, rows, batch_id, paths.seen_keys, required, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        metrics = RunMetrics.collect(run_summary(flagged.drop(_SEEN), threshold))
+        metrics = RunMetrics.collect(run_summary(flagged.drop(SEEN_COL), threshold))
         log.info("batch %d: %s", batch_id, metrics.log_line())
-        _write_quarantine(flagged.where(F.col(ISSUE).isNotNull()).drop(_SEEN), paths.quarantine, batch_id)
+        _write_quarantine(flagged.where(F.col(ISSUE).isNotNull()).drop(SEEN_COL), paths.quarantine, batch_id)
         check_gate(metrics, threshold)
-        clean = add_date_parts(flagged.where(F.col(ISSUE).isNull()).drop(ISSUE, _SEEN))
+        clean = add_date_parts(flagged.where(F.col(ISSUE).isNull()).drop(ISSUE, SEEN_COL))
         write_batch(clean.hint("rebalance", *DATE_PART_COLUMNS), paths.publication, batch_id, DATE_PART_COLUMNS)
-        first_seen = flagged.where(~F.col(_SEEN) & ~is_blank(keys[0])).select(*keys).distinct()
+        first_seen = flagged.where(~F.col(SEEN_COL) & ~is_blank(keys[0])).select(*keys).distinct()
         write_batch(first_seen, paths.seen_keys, batch_id)
     finally:
         flagged.unpersist()

@@ -165,7 +165,7 @@ def merge_with_tombstones(current: DataFrame, winners: DataFrame, keys: Sequence
         *[F.col(c).alias(f"_v_{c}") for c in CHANGE_VALUE_COLUMNS],
     )
     joined = current.join(w, keys, "left")
-    newer = C._newer(F.col("_at"), F.col("_id"), F.col(C.LAST_CHANGED_AT), F.col(C.LAST_CHANGE_ID))
+    newer = C.is_newer_change(F.col("_at"), F.col("_id"), F.col(C.LAST_CHANGED_AT), F.col(C.LAST_CHANGE_ID))
     is_delete = F.col("_op") == F.lit("D")
     out = []
     for c in current.columns:
