@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vellum.llm.balanced_shards import assign_shards
 from vellum.llm.decontamination import find_benchmark_items
 from vellum.llm.license_scan import scan_licences
+from vellum.llm.near_duplicates import near_duplicate_groups
 from vellum.llm.pieces import encode_pieces, load_transducer
 from vellum.llm.quality_rules import judge_quality
 from vellum.llm.secret_scan import BASE_KINDS, scan_secrets
+from vellum.llm.token_shards import read_token_digests, write_token_shards
+from vellum.session import work_path
 from vellum.sources.tables import read_table
 
 
@@ -54,3 +58,25 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     transducer = load_transducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = encode_pieces(docs, transducer)
     return found.select("doc_id", F.size("pieces.ids").cast("long").alias("n_pieces"), "pieces.ids", "pieces.restored")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of each document, on four-word shingles."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicate_groups(docs, width=4)
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids written to shards, and each document's place and checksum read back from them."""
+    path = work_path(spark, "token-shards")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_shards(read_table(spark, folder, "documents"), tokenizer, path)
+    return read_token_digests(spark, path)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of equal document counts that keep equal texts together."""
+    placed = assign_shards(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
+    )
