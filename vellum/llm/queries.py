@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.llm.balanced_shards import assign_shards
+from vellum.llm.chat_format import format_chats
 from vellum.llm.decontamination import find_benchmark_items
 from vellum.llm.license_scan import scan_licences
 from vellum.llm.near_duplicates import near_duplicate_groups
 from vellum.llm.pieces import encode_pieces, load_transducer
+from vellum.llm.quality_classifier import classify_quality
 from vellum.llm.quality_rules import judge_quality
 from vellum.llm.secret_scan import BASE_KINDS, scan_secrets
 from vellum.llm.token_shards import read_token_digests, write_token_shards
@@ -80,3 +82,14 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality and toxicity of each document; its source is the host, its language section the path."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    return classify_quality(docs, read_table(spark, folder, "labels"), F.col("source"), F.col("lang"))
+
+
+def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations' turns with recovered roles, in canonical form."""
+    return format_chats(read_table(spark, folder, "conversations"))
