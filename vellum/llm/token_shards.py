@@ -16,20 +16,25 @@ Parquet dataset.  A block holds
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A block is closed once it holds this many ids or documents.
 BLOCK_IDS, BLOCK_DOCS = 2_000_000, 10_000
-# Stretches of text whose ids one Python process remembers.
-MEMORY = 500_000
+# Words, and stretches between spaces, whose ids one Python process remembers.
+MEMORY = 300_000
+# How byte-level tokenizers of this family cut a text into words.
+WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 MASK = (1 << 64) - 1
 
 BLOCK_SCHEMA = (
@@ -86,38 +91,69 @@ def find_place(key: int, seeds, fingerprints, places) -> int | None:
 
 
 class StretchEncoder:
-    """Encodes texts with a ``tokenizers`` file, remembering stretches between single spaces.
+    """Encodes texts with a byte-level ``tokenizers`` file, remembering the ids of their words.
 
-    A byte-level tokenizer starts a new word at a space that stands between two
-    other characters, so the ids of such stretches joined are those of the text.
-    Texts with other spaces are encoded whole.
+    Such a tokenizer cuts a text into words, each with the single space before
+    it, and encodes word by word.  So a text's ids are those of its words, and
+    only new words go through the tokenizer, many at a time, with line feeds
+    between them.  Texts with any other white space are encoded whole, and so
+    are all texts if the file's settings are others.
     """
 
     def __init__(self, tokenizer: str, dtype: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer), dtype
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        settings = json.loads(tokenizer)
+        cutter = settings["pre_tokenizer"] or {}
+        self.special = [t["content"] for t in settings["added_tokens"]]
+        self.by_word = settings["normalizer"] is None and cutter.get("type") == "ByteLevel" and cutter.get("use_regex") and not cutter.get("add_prefix_space")
+        self.by_word = self.by_word and not any(re.search(r"\s", t) for t in self.special)
+        self.line_feed = self._whole("\n")
+        self.words: dict[str, bytes] = {}
+        self.stretches: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        return np.array(encoded.ids, dtype=self.dtype).tobytes()
+
+    def _learn_words(self, words: list[str]) -> None:
+        for at in range(0, len(words), 4096):
+            some = words[at : at + 4096]
+            ids = np.frombuffer(self._whole("\n".join(some)), dtype=self.dtype)
+            cuts = np.flatnonzero(ids == np.frombuffer(self.line_feed, dtype=self.dtype)[0])
+            data, size = ids.tobytes(), ids.itemsize
+            starts, ends = [0, *((cuts + 1) * size).tolist()], [*(cuts * size).tolist(), len(data)]
+            self.words.update(zip(some, (data[a:b] for a, b in zip(starts, ends, strict=True)), strict=True))
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Remember the ids of new stretches; None for one whose white space needs its whole text."""
+        if len(self.words) > MEMORY:
+            self.words.clear()
+        special = [t for t in self.special if t in "\n".join(stretches)]
+        cut = {s: WORDS.findall(s) for s in stretches if s and (s[1:] if s[:1] == " " else s).split() == [s.lstrip(" ")] and not any(t in s for t in special)}
+        self._learn_words([w for w in set().union(*cut.values()) if w not in self.words])
+        known = self.words.__getitem__
+        self.stretches.update((s, b"".join(map(known, cut[s])) if s in cut else None) for s in stretches)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.first) + len(self.later) > MEMORY:
-            self.first, self.later = {}, {}
-        split = [t.split(" ") for t in texts]
-        whole = [k for k, parts in enumerate(split) if any(not p or p[0].isspace() or p[-1].isspace() for p in set(parts).difference(self.later))]
-        apart = set(whole)
-        for known, wanted, space in (
-            (self.first, {p[0] for k, p in enumerate(split) if k not in apart}, ""),
-            (self.later, set().union(*(p[1:] for k, p in enumerate(split) if k not in apart)), " "),
-        ):
-            new = [p for p in wanted if p not in known]
-            known.update(zip(new, self._ids([space + p for p in new])))
-        out = [b"" if k in apart else self.first[p[0]] + b"".join(map(self.later.__getitem__, p[1:])) for k, p in enumerate(split)]
-        for k, ids in zip(whole, self._ids([texts[k] for k in whole])):
-            out[k] = ids
+        """The ids of each text as bytes."""
+        if not self.by_word:
+            return [self._whole(t) for t in texts]
+        split = [[""] if "\0" in t else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for t in texts]
+        met = set().union(*split)
+        new = [s for s in met if s not in self.stretches]
+        if len(self.stretches) + len(new) > MEMORY:
+            self.stretches.clear()
+            new = list(met)
+        self._learn(new)
+        self.stretches["\n"] = self.line_feed
+        known, out = self.stretches.__getitem__, []
+        for text, parts in zip(texts, split):
+            try:
+                out.append(b"".join(map(known, parts)))
+            except TypeError:  # None: odd white space or a special token
+                out.append(self._whole(text))
         return out
 
 
