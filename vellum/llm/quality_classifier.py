@@ -32,16 +32,17 @@ def text_features(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with the columns the model reads: words and ratios of the whole text."""
     t = F.coalesce(F.col(text), F.lit(""))
     chars = F.greatest(F.length(t), F.lit(1))
-    words = words_of(F.lower(t), r"[\s\p{Punct}]+")
+    # A column of its own, so that texts are split into words once.
+    docs, words = docs.withColumn("_all_words", words_of(F.lower(t), r"[\s\p{Punct}]+")), F.col("_all_words")
     return docs.withColumns(
         {
             "_words": F.array_distinct(words),
             "symbol_share": (F.length(t) - F.length(F.translate(t, "#*$%&|<>!{}[]\\~^@=_", ""))) / chars,
             "upper_share": (F.length(t) - F.length(F.translate(t, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))) / chars,
             "distinct_share": let(words, lambda w: F.size(F.array_distinct(w)) / F.greatest(F.size(w), F.lit(1))),
-            "word_length": F.log1p(let(words, lambda w: chars / F.greatest(F.size(w), F.lit(1)))),
+            "word_length": F.log1p(chars / F.greatest(F.size(words), F.lit(1))),
         }
-    )
+    ).drop("_all_words")
 
 
 def fit_evidence(labelled: DataFrame, label: str) -> PipelineModel | float:
@@ -111,8 +112,9 @@ def classify_quality(
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), host.alias("host"), path.alias("path"))
     read = text_features(source, "text").drop("text")
     training = work_path(spark, "labelled")
-    # The labels are bounded by MAX_LABELLED, so they can be broadcast.
-    read.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).write.parquet(training)
+    # The labels are bounded by MAX_LABELLED, so they can be broadcast; only their texts are read for training.
+    known = source.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).repartition(spark.sparkContext.defaultParallelism)
+    text_features(known, "text").drop("text").write.parquet(training)
     labelled = spark.read.parquet(training)
     good, bad = fit_evidence(labelled, "_quality"), fit_evidence(labelled, "_toxic")
 
