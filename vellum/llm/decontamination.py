@@ -96,7 +96,24 @@ class ItemIndex:
             yield self.items[i][0], start, likeness
 
 
-def build_indexes(items: list[tuple[int, str]]) -> list[tuple[int, np.ndarray, list[ItemIndex]]]:
+class KnownShingles:
+    """All items' shingles of one width; most others are ruled out by their first 20 bits."""
+
+    def __init__(self, shingles: np.ndarray):
+        self.sorted = np.unique(shingles)
+        self.sieve = np.zeros(1 << 20, dtype=bool)
+        self.sieve[self.sorted >> np.uint64(44)] = True
+
+    def holds(self, shingles: np.ndarray) -> np.ndarray:
+        hits = self.sieve[shingles >> np.uint64(44)]
+        maybe = np.flatnonzero(hits)
+        if len(maybe):
+            places = np.minimum(np.searchsorted(self.sorted, shingles[maybe]), len(self.sorted) - 1)
+            hits[maybe] = self.sorted[places] == shingles[maybe]
+        return hits
+
+
+def build_indexes(items: list[tuple[int, str]]) -> list[tuple[int, KnownShingles, list[ItemIndex]]]:
     """For each shingle width: all items' shingles, and one index per item length."""
     by_length = defaultdict(list)
     for item_id, text in items:
@@ -106,18 +123,17 @@ def build_indexes(items: list[tuple[int, str]]) -> list[tuple[int, np.ndarray, l
     by_width = defaultdict(list)
     for n_words, same in sorted(by_length.items()):
         by_width[min(SHINGLE_WORDS, n_words)].append(ItemIndex(n_words, same))
-    return [(w, np.unique(np.concatenate([s for x in found for _, s in x.items])), found) for w, found in by_width.items()]
+    return [(w, KnownShingles(np.concatenate([s for x in found for _, s in x.items])), found) for w, found in by_width.items()]
 
 
-def find_items(text: str | None, indexes: list[tuple[int, np.ndarray, list[ItemIndex]]]) -> list[dict]:
+def find_items(text: str | None, indexes: list[tuple[int, KnownShingles, list[ItemIndex]]]) -> list[dict]:
     """Benchmark items in a whole text, each with its best window."""
     words, found = word_hashes(text), []
     for width, known, same in indexes:
         if len(words) < width:
             continue
         shingles = shingle_hashes(words, width)
-        places = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-        hits = known[places] == shingles
+        hits = known.holds(shingles)
         if hits.any():
             for index in same:
                 for item_id, start, likeness in index.search(shingles, hits):

@@ -12,8 +12,8 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_SPACES = np.zeros(256, dtype=bool)
-_SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# Lowers A-Z and turns all white space into spaces.
+_PLAIN = bytes(32 if c in b" \t\n\v\f\r" else c for c in bytes(range(256)).lower())
 
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
@@ -44,12 +44,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     """
     if not text:
         return np.zeros(0, dtype=np.uint64)
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACES[data], prepend=True, append=True))
+    data = np.frombuffer(b" %b " % text.encode("utf-8", "surrogatepass").translate(_PLAIN), dtype=np.uint8)
+    space = data == 32
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     powers, inverses = _powers_up_to(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
@@ -64,8 +65,9 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     count = len(words) - width + 1
     h = np.full(count, width, dtype=np.uint64)
     for k in range(width):
-        h = mix(h * np.uint64(31) + words[k : k + count])
-    return h
+        h *= np.uint64(_BASE)
+        h += words[k : k + count]
+    return mix(h)
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
