@@ -187,7 +187,8 @@ def near_duplicate_groups(
     nodes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     nodes = _stage(nodes.where(F.col("node").isNotNull()), "texts")
     first = signed.join(nodes, (signed["doc_id"] == nodes["node"]) & (signed["set_key"] == nodes["set_key"]), "left_semi")
-    banded = _stage(first.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")).distinct(), "bands")
+    # Dealt out by band once, for both the count and the join.
+    banded = first.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("node").alias("u"), F.max("node").alias("_last")).where("u < _last")
     candidates = banded.join(shared, "band").where("u < node").select("u", F.col("node").alias("v")).distinct()
     clusters = connected_components(spark, candidates)
@@ -202,7 +203,7 @@ def near_duplicate_groups(
     sizes = members.groupBy("cluster").agg(F.ceil(size).cast("int").alias("blocks"))
     placed = members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     cells = (
-        source.join(placed, source["doc_id"] == placed["node"])
+        source.join(placed.hint("merge"), source["doc_id"] == placed["node"])  # grows with the corpus: never broadcast
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "block", "set_key", "text")
         .repartition("cluster", "low", "high")
@@ -230,7 +231,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     groups = _stage(near_duplicate_groups(docs, doc_id, text), "groups")
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    left = docs.join(dropped, F.col(doc_id).cast("bigint").eqNullSafe(F.col("_dropped")), "left_anti")
+    left = docs.join(dropped.hint("merge"), F.col(doc_id).cast("bigint").eqNullSafe(F.col("_dropped")), "left_anti")
     repeated = groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated"))
     if repeated.isEmpty():
         return left
