@@ -56,20 +56,22 @@ def _repeated_window_words(words: Column, width: int = 3) -> Column:
     return F.coalesce(let(let(let(words, windows), repeated), covered), F.lit(0)).cast("long")
 
 
-def quality_measures(text: Column) -> dict[str, Column]:
-    """Counts over one text.  A null text counts as empty, and every count is then 0."""
+def quality_measures(text: Column) -> Column:
+    """Counts over one text as a struct.  A null text counts as empty, and every count is then 0."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return {
-        "n_words": let(words_of(text), lambda w: F.size(w)).cast("long"),
-        "word_chars": F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": _repeated_window_words(words_of(text)),
-        "n_stop_words": F.size(F.filter(words_of(text), lambda w: w.isin(STOP_WORDS))).cast("long"),
-        "n_upper": (F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))).cast("long"),
+    counts = lambda words, lines: {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.translate(text, " \t\n\x0b\x0c\r", "")),
+        "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeated_window_words(words),
+        "n_stop_words": F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))),
+        "n_upper": F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", "")),
     }
+    as_struct = lambda words, lines: F.struct(*[c.cast("long").alias(k) for k, c in counts(words, lines).items()])
+    return let(words_of(text), lambda words: let(lines, lambda found: as_struct(words, found)))
 
 
 def _ratios(m: Column) -> dict[str, Column]:
@@ -92,18 +94,20 @@ def judge_quality(docs: DataFrame, text: str = "text", thresholds: list[tuple] =
     and ``kept``.  Every row of ``docs`` comes back once, repeated rows and null
     or empty texts included; the latter fail for having no words.
     """
-    name = free_name(docs, "quality")
-    measured = docs.withColumn(name, F.struct(*[c.alias(k) for k, c in quality_measures(F.col(text)).items()]))
-    m = F.col(name)
-    base_failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
-    ratios, broken = _ratios(m), []
-    for rule, least, greatest in thresholds:
-        outside = F.lit(False)
-        if least is not None:
-            outside = outside | (ratios[rule] < least)
-        if greatest is not None:
-            outside = outside | (ratios[rule] > greatest)
-        broken.append(F.when(outside, F.lit(rule)))
-    failed = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
-    judged = m.withField("base_failed", base_failed).withField("failed_rules", failed)
-    return measured.withColumn(name, judged.withField("kept", ~base_failed & (F.size(failed) == 0)))
+
+    def judge(m: Column) -> Column:
+        base_failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+        ratios, broken = _ratios(m), []
+        for rule, least, greatest in thresholds:
+            outside = F.lit(False)
+            if least is not None:
+                outside = outside | (ratios[rule] < least)
+            if greatest is not None:
+                outside = outside | (ratios[rule] > greatest)
+            broken.append(F.when(outside, F.lit(rule)))
+        failed = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+        judged = m.withField("base_failed", base_failed).withField("failed_rules", failed)
+        return judged.withField("kept", ~base_failed & (F.size(failed) == 0))
+
+    # One expression, so that a filter on the verdict doesn't count everything again.
+    return docs.withColumn(free_name(docs, "quality"), let(quality_measures(F.col(text)), judge))
