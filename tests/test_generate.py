@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from vellum.functions.draws import draw_row
 from vellum.operators import generate as G
 from vellum.plans import generate as plans
 
@@ -142,3 +143,8 @@ def test_generated_table_is_clean_apart_from_seeded_faults(spark, sf001):
     bad = sum(v for k, v in issues.items() if k is not None)
     assert bad <= marked + max(1, marked // 3)
     assert rows - max(1, marked // 3) == G.expand_revisions(G.drawing_keys(spark, 300), SEED).count()
+
+
+def test_row_draws_reach_past_32_bits(spark):
+    drawn = [r[0] for r in spark.range(64).select(draw_row(1 << 40, 7, "copy", "id")).collect()]
+    assert all(0 <= x < 1 << 40 for x in drawn) and max(drawn) > 1 << 32

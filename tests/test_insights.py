@@ -36,7 +36,7 @@ def _rows(file_no, n, blank_clients=0, copies=0):
 def test_files_unlike_their_sender_are_flagged(spark):
     # Sender "a" usually sends about 100 clean rows; file 7 lacks clients in half its
     # rows, file 8 is tiny and file 9 declares more rows than arrived.  Sender "b"
-    # has too few files for a baseline.
+    # has too few files for a norm of its own, so its tiny file 11 stands out among all files.
     sizes = {1: 100, 2: 96, 3: 104, 4: 99, 5: 101, 6: 98, 7: 100, 8: 3, 9: 97, 10: 100, 11: 4}
     rows = []
     for n, size in sizes.items():
@@ -53,7 +53,7 @@ def test_files_unlike_their_sender_are_flagged(spark):
         7: ["bad_rate_high", "missing_client_rate_high"],
         8: ["size_small"],
         9: ["declared_rows_mismatch"],
-        10: [], 11: [],
+        10: [], 11: ["size_small"],
     }
     # the sender medians agree with a direct computation
     a_sizes = [sizes[n] + (1 if n in (2, 3) else 0) for n in range(1, 10)]

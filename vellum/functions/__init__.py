@@ -12,7 +12,7 @@ from vellum.functions.columns import (
     strip_spaces,
     utc_date,
 )
-from vellum.functions.draws import choose, draw, hash32
+from vellum.functions.draws import choose, draw, draw_row, hash32
 
 __all__ = [
     "blank_to_null",
@@ -20,6 +20,7 @@ __all__ = [
     "choose",
     "col_of",
     "draw",
+    "draw_row",
     "hash32",
     "is_blank",
     "is_padded",

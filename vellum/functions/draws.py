@@ -27,6 +27,13 @@ def draw(n: ColumnLike | int, seed: int | str, salt: str, *keys: ColumnLike) ->
     return F.pmod(hash32(seed, salt, *keys), n_col.cast("bigint")).cast("int")
 
 
+def draw_row(n: int, seed: int | str, salt: str, *keys: ColumnLike) -> Column:
+    """Uniform row number in [0, n) as a bigint, from 60 hash bits, for tables of any size."""
+    parts = [F.lit(str(seed)), F.lit(salt)] + [col_of(k).cast("string") for k in keys]
+    bits = F.conv(F.substring(F.md5(F.concat_ws(":", *parts)), 1, 15), 16, 10).cast("bigint")
+    return F.pmod(bits, F.lit(n).cast("bigint"))
+
+
 def choose(values: list[str], seed: int | str, salt: str, *keys: ColumnLike) -> Column:
     """One of ``values`` chosen uniformly, fixed by seed, salt and key."""
     arr = F.array(*[F.lit(v) for v in values])

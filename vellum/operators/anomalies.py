@@ -11,9 +11,9 @@ that a sender whose files are all alike still tolerates small changes: one
 percentage point for rates, and a tenth of a log step for the size, measured
 as ``ln(1 + rows)``.  A score above 3.5 in absolute value flags the file.
 
-Files of a sender with fewer than ``min_files`` files have no baseline and are
-never flagged on it; a file whose declared row count differs from the rows
-that arrived is always flagged.
+Files of a sender with fewer than ``min_files`` files are judged by the baseline
+of all files.  A file whose declared row count differs from the rows that
+arrived is always flagged; an undeclared count is unknown, not a difference.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ MAD_TO_SIGMA = 1.4826
 RATE_FLOOR = 0.01
 SIZE_FLOOR = 0.1
 MIN_FILES = 5
+ALL_SENDERS = "\0all"
 
 _MEASURES = {
     "bad_rate": RATE_FLOOR,
@@ -86,8 +87,14 @@ def sender_baselines(measures: DataFrame) -> DataFrame:
 def file_anomalies(flagged: DataFrame, manifest: DataFrame, z_limit: float = Z_LIMIT, min_files: int = MIN_FILES) -> DataFrame:
     """Every manifest file with its measures, its sender's medians, scores and the reasons it is flagged."""
     measures = file_measures(flagged, manifest)
-    scored = measures.join(sender_baselines(measures), "uploader", "left")
-    has_baseline = F.col("sender_files") >= F.lit(min_files)
+    # Senders with too few files to have a norm of their own are judged by that of all files.
+    files = measures.groupBy("uploader").agg(F.count(F.lit(1)).alias("sender_files"))
+    measures = measures.join(files.withColumnRenamed("uploader", "_sender"), F.col("uploader").eqNullSafe(F.col("_sender")))
+    own = F.col("uploader").isNotNull() & (F.col("sender_files") >= min_files)
+    baselines = sender_baselines(measures.where(own)).unionByName(sender_baselines(measures.withColumn("uploader", F.lit(ALL_SENDERS))))
+    baselines = baselines.drop("sender_files").withColumnRenamed("uploader", "_peers")
+    scored = measures.join(baselines, F.when(own, F.col("uploader")).otherwise(F.lit(ALL_SENDERS)) == F.col("_peers"))
+    has_baseline = F.lit(True)
     scores, reasons = {}, []
     for m, floor in _MEASURES.items():
         scale = F.greatest(F.col(f"_mad_{m}") * F.lit(MAD_TO_SIGMA), F.lit(floor))
@@ -96,7 +103,7 @@ def file_anomalies(flagged: DataFrame, manifest: DataFrame, z_limit: float = Z_L
         reasons.append(F.when(has_baseline & (scores[m] > F.lit(z_limit)), F.lit(f"{m}_high")))
     reasons.append(F.when(has_baseline & (scores["log_rows"] > F.lit(z_limit)), F.lit("size_large")))
     reasons.append(F.when(has_baseline & (scores["log_rows"] < F.lit(-z_limit)), F.lit("size_small")))
-    reasons.append(F.when(~F.col("declared_rows").eqNullSafe(F.col("rows")), F.lit("declared_rows_mismatch")))
+    reasons.append(F.when(F.col("declared_rows") != F.col("rows"), F.lit("declared_rows_mismatch")))
     found = F.filter(F.array(*reasons), lambda r: r.isNotNull())
     mix_score = F.greatest(*[scores[m] for m in ("bad_rate", "missing_number_rate", "missing_client_rate", "duplicate_rate")])
     return scored.select(

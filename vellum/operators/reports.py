@@ -293,7 +293,7 @@ def drawing_attribute_conflicts(published: DataFrame, attributes: Sequence[str]
 
 def revision_gap_report(published: DataFrame) -> DataFrame:
     """Drawings whose single-letter revisions are not a gap-free run from A, with the missing letters."""
-    letters = published.where(F.col("revision").rlike("^[A-Z]$"))
+    letters = published.where(F.col("revision").rlike(r"^[A-Z]\z"))
     per = letters.groupBy("drawing_number").agg(
         F.max("revision").alias("last_revision"), F.collect_set("revision").alias("_present")
     )
