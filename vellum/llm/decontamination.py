@@ -7,8 +7,8 @@ fingerprints are indexed by block: two fingerprints that differ in at most
 block's near values finds every item within the radius.  Each find is then
 verified by the exact weighted similarity of the two shingle multisets.
 
-A window without any shingle of an item has similarity 0 and needs no
-fingerprint, which spares all work on most texts.
+A window with too few shingles that occur in any item can't be similar enough to
+one and needs no fingerprint, which spares all work on most texts.
 """
 
 from __future__ import annotations
@@ -71,7 +71,9 @@ class ItemIndex:
         if starts <= 0:
             return
         total = np.concatenate([[0], np.cumsum(hits)])
-        at = np.flatnonzero(total[self.n_shingles :] - total[:starts] > 0)
+        # With k known shingles of n, a window is at most k / (2n - k) like any item.
+        known = total[self.n_shingles :] - total[:starts]
+        at = np.flatnonzero(known * (1 + MIN_SIMILARITY) >= 2 * self.n_shingles * MIN_SIMILARITY - 1e-9)
         if not len(at):
             return
         # Fingerprint each stretch of neighbouring windows by itself.
