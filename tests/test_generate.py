@@ -12,6 +12,7 @@ from vellum.operators import generate as G
 from vellum.plans import generate as plans
 
 SEED = 7
+WORDING = G.Wording(["Tin", "Zinc"], ["Lid", "Hinge", "Knob"], ["Sketch", "Plan"])
 
 
 def py_draw(n, seed, salt, *keys):
@@ -37,15 +38,15 @@ def test_keys_default_to_landed_drawings(spark, sf001):
 
 def test_attributes_and_codes_match_python_draws(spark, keys):
     clients, n = G.numbered(spark, ["North Co", "South Co", "East Co"])
-    attrs = G.draw_attributes(keys, clients, n, SEED)
+    attrs = G.draw_attributes(keys, clients, n, WORDING, SEED)
     codes = {r.drawing_number: r.project_code for r in G.project_codes(attrs, SEED).collect()}
     for r in attrs.collect():
         k = r.drawing_number
         idx = py_draw(3, SEED, "client", k)
         assert (r.client_index, r.client_name) == (idx, ["North Co", "South Co", "East Co"][idx])
         assert r.drawing_type == G.DRAWING_TYPES[py_draw(4, SEED, "type", k)]
-        assert r.material == G.MATERIALS[py_draw(5, SEED, "material", k)]
-        assert r.drawing_title == f"{G.TITLE_NOUNS[py_draw(5, SEED, 'noun', k)]} {G.TITLE_SUFFIXES[py_draw(3, SEED, 'suffix', k)]}"
+        assert r.material == WORDING.materials[py_draw(2, SEED, "material", k)]
+        assert r.drawing_title == f"{WORDING.title_nouns[py_draw(3, SEED, 'noun', k)]} {WORDING.title_suffixes[py_draw(2, SEED, 'suffix', k)]}"
         year = 2023 + py_draw(4, SEED, "project_year", k)
         number = 1 + py_draw(999, SEED, "project_number", k)
         assert codes[k] == f"PRJ-{year}-{idx:02d}{number:03d}"
@@ -62,12 +63,9 @@ def test_first_issue_dates_cover_both_ends(spark):
 
 
 def test_revision_histories(spark, keys):
-    revisions = G.expand_revisions(keys, SEED)
-    dated = revisions.join(G.chain_dates(revisions, G.draw_first_issue(keys, SEED), SEED), ["drawing_number", "revision"])
+    dated = G.chain_dates(G.expand_revisions(keys, SEED), SEED)
     people, n_people = G.numbered(spark, ["P1", "P2", "P3"])
-    status = G.assign_status(dated, people, n_people, SEED)
-    reviewers = G.assign_reviewers(revisions, people, n_people, SEED)
-    rows = dated.join(status, ["drawing_number", "revision"]).join(reviewers, ["drawing_number", "revision"]).collect()
+    rows = G.assign_reviewers(G.assign_status(dated, people, n_people, SEED), people, n_people, SEED).collect()
     by_drawing = {}
     for r in rows:
         by_drawing.setdefault(r.drawing_number, []).append(r)
@@ -136,9 +134,9 @@ def test_generated_table_is_clean_apart_from_seeded_faults(spark, sf001):
 
     clients, n_clients = plans.client_list(spark, sf001)
     people, n_people = plans.engineer_list(spark, sf001)
-    table, marked = G.generate_drawings(spark, 300, clients, n_clients, people, n_people, seed=SEED, dirty_rate=0.05)
-    rows = table.count()
-    issues = {r["dq_issue"]: r["count"] for r in flag_rows(table.drop("sort_key")).groupBy("dq_issue").count().collect()}
+    table = G.generate_drawings(spark, 300, clients, n_clients, people, n_people, WORDING, seed=SEED, dirty_rate=0.05)
+    rows, marked = table.count(), table.where("fault IS NOT NULL AND NOT is_copy").count()
+    issues = {r["dq_issue"]: r["count"] for r in flag_rows(table.drop("sort_key", "fault", "is_copy")).groupBy("dq_issue").count().collect()}
     # Every fault comes from a seeded blank or an appended copy.
     bad = sum(v for k, v in issues.items() if k is not None)
     assert bad <= marked + max(1, marked // 3)
@@ -148,3 +146,9 @@ def test_generated_table_is_clean_apart_from_seeded_faults(spark, sf001):
 def test_row_draws_reach_past_32_bits(spark):
     drawn = [r[0] for r in spark.range(64).select(draw_row(1 << 40, 7, "copy", "id")).collect()]
     assert all(0 <= x < 1 << 40 for x in drawn) and max(drawn) > 1 << 32
+
+
+def test_cleaning_finds_exactly_the_seeded_faults(spark, sf001):
+    rows = {r.dq_issue: r for r in plans.clean_generated_revisions(spark, sf001, n=2000, rate=0.06, seed=SEED).collect()}
+    assert set(rows) == {"missing_drawing_number", "missing_client_name", "duplicate_drawing_revision"}
+    assert all(r.seeded == r.found > 0 and r.missed == r.unexpected == 0 for r in rows.values())

@@ -83,19 +83,21 @@ class RunMetrics:
         return f"{self.bad_rate:.2%}"
 
     def log_line(self) -> str:
-        return f"Total records: {self.total_count}, quarantined: {self.bad_count}, bad rate: {self.percent}"
+        return (
+            f"rows={self.total_count} rejected={self.bad_count} ({self.percent}): no number {self.missing_number_count}, "
+            f"no client {self.missing_client_count}, repeated key {self.duplicate_count}"
+        )
 
 
 class QualityGateError(RuntimeError):
-    """A run stopped because its bad rate is above the threshold; carries the metrics."""
+    """A run stopped because its bad rate is above the threshold; carries the metrics and the quarantine path."""
 
-    def __init__(self, metrics: RunMetrics, threshold: float):
+    def __init__(self, metrics: RunMetrics, threshold: float, quarantine_path: str | None = None):
         self.metrics = metrics
         self.threshold = threshold
-        super().__init__(
-            f"Data quality check failed: {metrics.percent} of records were bad "
-            f"(threshold: {threshold:.0%}). See quarantine output and alert for details."
-        )
+        self.quarantine_path = quarantine_path
+        where = f"; rejected rows are in {quarantine_path}" if quarantine_path else ""
+        super().__init__(f"nothing published, limit {threshold:.2%} exceeded: {metrics.log_line()}{where}")
 
 
 class EmptyInputError(RuntimeError):
@@ -130,7 +132,7 @@ def quality_alert(spark: SparkSession, summary: DataFrame, quarantine_path: str)
     return spark.createDataFrame([alert] if alert else [], ALERT_SCHEMA)
 
 
-def check_gate(metrics: RunMetrics, threshold: float = DEFAULT_THRESHOLD) -> None:
+def check_gate(metrics: RunMetrics, threshold: float = DEFAULT_THRESHOLD, quarantine_path: str | None = None) -> None:
     """Raise :class:`QualityGateError` when the bad rate is strictly above ``threshold``."""
     if metrics.bad_rate > threshold:
-        raise QualityGateError(metrics, threshold)
+        raise QualityGateError(metrics, threshold, quarantine_path)

@@ -369,13 +369,17 @@ def column_blank_profile(raw: DataFrame, columns: Sequence[str] = tuple(EXPORT_C
     long = raw.unpivot([], list(columns), "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(_count().alias("n"))
     v = F.col("value")
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(v.isNotNull() & is_blank(v), F.col("n"))), F.lit(0)).alias("blanks"),
         F.coalesce(F.sum(F.when(is_padded(v), F.col("n"))), F.lit(0)).alias("padded"),
         F.count(v).alias("distinct_values"),
     )
+    # From the list of columns, so that an empty table has its rows too.
+    names = raw.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "nulls", "blanks", "padded", "distinct_values")]
+    return names.join(found, "column_name", "left").select("column_name", *counts)
 
 
 def late_arrival_report(raw: DataFrame) -> DataFrame:
@@ -417,6 +421,27 @@ def dq_rate_by_file(flagged: DataFrame, manifest: DataFrame, threshold: float =
     )
 
 
+def sender_quality_trend(flagged: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Bad-row rate per sending system and UTC landing month, with the rate of its month before.
+
+    Rows are counted per file before senders are looked up.  Files that the
+    manifest lacks, or names without a sender, form one group.
+    """
+    landed = utc_date("landed_at")
+    per_file = flagged.groupBy("source_file", F.year(landed).alias("landed_year"), F.month(landed).alias("landed_month")).agg(
+        _count().alias("total"), F.count(ISSUE).alias("bad")
+    )
+    senders = manifest.groupBy(F.col("file_path").alias("source_file")).agg(F.min_by("uploader", "file_id").alias("uploader"))
+    per_month = (
+        per_file.join(senders, "source_file", "left")
+        .groupBy("uploader", "landed_year", "landed_month")
+        .agg(F.sum("total").alias("total"), F.sum("bad").alias("bad"))
+        .withColumn("bad_rate", F.col("bad") / F.col("total"))
+    )
+    months = Window.partitionBy("uploader").orderBy("landed_year", "landed_month")
+    return per_month.withColumn("previous_rate", F.lag("bad_rate").over(months))
+
+
 def reconcile_landed_files(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     """Declared against actual rows per manifest file, plus files that arrived without a manifest row."""
     actual = raw.groupBy(F.col("source_file").alias("file_path")).agg(_count().alias("_actual"))

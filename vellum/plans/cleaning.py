@@ -102,6 +102,13 @@ RAW_CSV_ROWS_SQL = (
     + ", source_file FROM drawing_revisions"
 )
 
+# Rows published from landed CSV files: empty fields are NULL, and the manifest tells when a file landed.
+PUBLISHED_CSV_ROWS_SQL = f"""
+WITH arrived AS (SELECT file_path AS source_file, min(landed_at) AS landed_at FROM landed_files GROUP BY file_path),
+as_read AS (SELECT r.*, landed_at FROM ({RAW_CSV_ROWS_SQL}) r LEFT JOIN arrived USING (source_file))
+{PUBLISHED_ROWS_SQL.replace("FROM drawing_revisions", "FROM as_read")}
+"""
+
 DEFAULT_REPUBLISH_MONTHS = ((2025, 3), (2025, 11))
 
 # Published rows of the months chosen for republishing.
@@ -154,7 +161,7 @@ def drawing_quality_alert(spark: SparkSession, folder: str, quarantine_path: str
 
 
 def curate_drawing_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole cleaning run; returns the publication as it stands afterwards."""
+    """The whole cleaning run; returns the rows it published, none if the gate fails."""
     return curate_or_keep(spark, _raw(spark, folder), _config(spark, "curate"))
 
 
@@ -225,6 +232,19 @@ def read_raw_drawings_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv_files.read_raw_csv(spark, root)
 
 
+def curate_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole cleaning run on CSV files: land the raw rows, read the files, clean and publish them."""
+    root = work_path(spark, "landing")
+    csv_files.land_raw_csv(_raw(spark, folder), root)
+    return curate_or_keep(spark, read_landed_csv(spark, root, tables.landed_files(spark, folder)), _config(spark, "curate-csv", table="revisions_from_csv"))
+
+
+def read_landed_csv(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+    """Landed export files as raw rows, with the landing time that ``manifest`` gives their file."""
+    arrived = manifest.groupBy(F.col("file_path").alias("source_file")).agg(F.min("landed_at").alias("landed_at"))
+    return csv_files.read_raw_csv(spark, root).join(arrived, "source_file", "left").select(*RAW_COLUMNS)
+
+
 def export_query_result(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly status counts as CSV in a disposable folder and read them back."""
     return csv_files.export_result(monthly_revisions_by_status(spark, folder), work_path(spark, "export"))

@@ -134,7 +134,7 @@ def run_curation(spark: SparkSession, raw: DataFrame, config: CurationConfig, no
         if alert is not None and notify is not None:
             notify(*alert)
 
-        check_gate(metrics, config.threshold)
+        check_gate(metrics, config.threshold, config.quarantine_path)
         if metrics.total_count == 0 and not config.allow_empty:
             raise EmptyInputError("the input holds no rows; refusing to replace the publication")
 
@@ -153,18 +153,16 @@ def run_curation(spark: SparkSession, raw: DataFrame, config: CurationConfig, no
 
 
 def curate_or_keep(spark: SparkSession, raw: DataFrame, config: CurationConfig, notify: Notify | None = None) -> DataFrame:
-    """Run the job and return the publication as it stands afterwards.
+    """Run the job and return the rows it published.
 
-    A failing gate leaves the previous publication; if there is none, no rows.
+    A run that fails its gate, or has no input, published none; the files of the
+    previous publication stay as they were.
     """
     try:
         run_curation(spark, raw, config, notify)
     except (QualityGateError, EmptyInputError) as err:
         log.warning("run did not publish: %s", err)
-        fs, jpath = hadoop_fs(spark, config.publication_path)
-        if not fs.exists(jpath):
-            schema = add_date_parts(raw.limit(0), config.date_col).schema
-            return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], add_date_parts(raw, config.date_col).schema)
     return publication.read_curated(spark, config.publication_path, config.partition_by).select(
         *raw.columns, *config.partition_by
     )

@@ -10,17 +10,32 @@ the real one and uses its names.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import generate as G
-from vellum.operators.verdicts import clean_rows, flag_rows
-from vellum.sources import tables
+from vellum.operators.metrics import EmptyInputError, QualityGateError
+from vellum.operators.verdicts import DUPLICATE_LABEL, ISSUE, clean_rows, flag_rows
+from vellum.plans.curation import CurationConfig, run_curation, stage_rows
+from vellum.schema import EXPORT_COLUMNS
+from vellum.session import work_path
+from vellum.sources import csv_files, tables
+
+log = logging.getLogger("vellum.generate")
 
 SEED = 0
 DIRTY_RATE = G.DEFAULT_DIRTY_RATE
 SAMPLE_RATE = 0.05
+# Wording of synthetic drawings unless the caller brings its own.
+WORDING = G.Wording(
+    materials=("Cast Iron", "Brass", "Copper", "Carbon Steel", "Nylon", "Oak"),
+    title_nouns=("Hopper", "Conveyor", "Coupling", "Gusset", "Manifold", "Chute"),
+    title_suffixes=("Layout", "Machining", "Installation", "Wiring"),
+)
+# Rows that one generated export file holds, on average.
+ROWS_PER_FILE = 100_000
 
 
 def landed_drawing_count(spark: SparkSession, folder: str) -> int:
@@ -46,10 +61,11 @@ def make_drawing_keys(spark: SparkSession, folder: str, n: int | None = None, st
     return G.drawing_keys(spark, count, start)
 
 
-def draw_drawing_attributes(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+def draw_drawing_attributes(spark: SparkSession, folder: str, seed: int = SEED, wording: G.Wording = WORDING) -> DataFrame:
     """Client, type, material, sheet size and title per synthetic drawing."""
     clients, n_clients = client_list(spark, folder)
-    return G.draw_attributes(make_drawing_keys(spark, folder), clients, n_clients, seed)
+    drawn = G.draw_attributes(make_drawing_keys(spark, folder), clients, n_clients, wording, seed)
+    return drawn.select("drawing_number", "client_index", "client_name", "drawing_type", "material", "sheet_size", "drawing_title")
 
 
 def draw_issue_dates(
@@ -75,23 +91,21 @@ def expand_revision_letters(spark: SparkSession, folder: str, seed: int = SEED,
 
 def chain_issue_dates(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Issue date of every synthetic revision."""
-    keys = make_drawing_keys(spark, folder)
-    return G.chain_dates(G.expand_revisions(keys, seed), G.draw_first_issue(keys, seed), seed)
+    return G.chain_dates(expand_revision_letters(spark, folder, seed), seed).select("drawing_number", "revision", "issued_date")
 
 
 def assign_reviewers(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Author and a different checker of every synthetic revision."""
     people, n_people = engineer_list(spark, folder)
-    return G.assign_reviewers(expand_revision_letters(spark, folder, seed), people, n_people, seed)
+    named = G.assign_reviewers(expand_revision_letters(spark, folder, seed), people, n_people, seed)
+    return named.select("drawing_number", "revision", "drawn_by", "checked_by")
 
 
 def assign_revision_status(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Status, approval and successor link of every synthetic revision."""
-    keys = make_drawing_keys(spark, folder)
-    revisions = G.expand_revisions(keys, seed)
-    dated = revisions.join(G.chain_dates(revisions, G.draw_first_issue(keys, seed), seed), ["drawing_number", "revision"])
     people, n_people = engineer_list(spark, folder)
-    return G.assign_status(dated, people, n_people, seed)
+    decided = G.assign_status(G.chain_dates(expand_revision_letters(spark, folder, seed), seed), people, n_people, seed)
+    return decided.select("drawing_number", "revision", "status", "approved_by", "approved_date", "superseded_by")
 
 
 def sample_exact_rows(spark: SparkSession, folder: str, rate: float = SAMPLE_RATE, seed: int = SEED) -> DataFrame:
@@ -126,11 +140,59 @@ def shuffle_rows(spark: SparkSession, folder: str, seed: int = SEED) -> DataFram
     return G.shuffle_order(orders, ["o_orderkey"], seed)
 
 
-def generate_drawing_revisions(spark: SparkSession, folder: str, seed: int = SEED, dirty_rate: float = DIRTY_RATE) -> DataFrame:
-    """A synthetic raw revision table as large as the landed one, with seeded faults, in shuffled order."""
+def _generated(spark: SparkSession, folder: str, n: int | None, rate: float, seed: int, wording: G.Wording) -> DataFrame:
     clients, n_clients = client_list(spark, folder)
     people, n_people = engineer_list(spark, folder)
-    rows, _ = G.generate_drawings(
-        spark, landed_drawing_count(spark, folder), clients, n_clients, people, n_people, seed=seed, dirty_rate=dirty_rate
+    n = landed_drawing_count(spark, folder) if n is None else n
+    return G.generate_drawings(spark, n, clients, n_clients, people, n_people, wording, seed=seed, dirty_rate=rate)
+
+
+def generate_drawing_revisions(
+    spark: SparkSession, folder: str, seed: int = SEED, dirty_rate: float = DIRTY_RATE, wording: G.Wording = WORDING
+) -> DataFrame:
+    """A synthetic raw revision table as large as the landed one, with seeded faults, in shuffled order."""
+    return _generated(spark, folder, None, dirty_rate, seed, wording).select(*EXPORT_COLUMNS, "sort_key")
+
+
+def clean_generated_revisions(
+    spark: SparkSession, folder: str, n: int | None = None, rate: float = DIRTY_RATE, seed: int = SEED, wording: G.Wording = WORDING
+) -> DataFrame:
+    """Generate revisions with known faults, land them as CSV, clean them, and compare what was seeded with what was found.
+
+    One row per reason.  Rows are compared by value, as many times as they occur.
+    """
+    rows, _ = stage_rows(spark, _generated(spark, folder, n, rate, seed, wording), "generated")
+    total = rows.count()
+    landing = work_path(spark, "generated-csv")
+    number = F.pmod("sort_key", F.lit(total // ROWS_PER_FILE + 1))
+    csv_files.land_raw_csv(rows.withColumn("source_file", F.format_string("generated-%06d.csv", number)), landing)
+
+    landed = csv_files.read_raw_csv(spark, landing)
+    root = work_path(spark, "generated-clean")
+    config = CurationConfig(publication_path=f"{root}/curated", quarantine_path=f"{root}/quarantine", table="revisions_generated")
+    try:
+        run_curation(spark, landed, config)
+    except (QualityGateError, EmptyInputError) as err:
+        log.warning("run did not publish: %s", err)
+    quarantine = csv_files.read_csv(spark, config.quarantine_path, landed.schema.add(ISSUE, "string"))
+
+    reason = (
+        F.when(F.col("drawing_number").isNull(), "missing_drawing_number")
+        .when(F.col("client_name").isNull(), "missing_client_name")
+        .when(F.col("is_copy"), DUPLICATE_LABEL)
+    )
+    seeded = rows.withColumn(ISSUE, reason).where(F.col(ISSUE).isNotNull())
+    both = seeded.select(ISSUE, *EXPORT_COLUMNS, F.lit(1).alias("s"), F.lit(0).alias("f")).unionByName(
+        quarantine.select(ISSUE, *EXPORT_COLUMNS, F.lit(0).alias("s"), F.lit(1).alias("f"))
+    )
+    per_value = both.groupBy(ISSUE, *EXPORT_COLUMNS).agg(F.sum("s").alias("s"), F.sum("f").alias("f"))
+    counts = per_value.groupBy(ISSUE).agg(
+        F.sum("s").alias("seeded"),
+        F.sum("f").alias("found"),
+        F.sum(F.greatest(F.col("s") - F.col("f"), F.lit(0))).alias("missed"),
+        F.sum(F.greatest(F.col("f") - F.col("s"), F.lit(0))).alias("unexpected"),
+    )
+    reasons = spark.createDataFrame([("missing_drawing_number",), ("missing_client_name",), (DUPLICATE_LABEL,)], f"{ISSUE} string")
+    return reasons.join(counts, ISSUE, "left").select(
+        ISSUE, F.lit(total).cast("bigint").alias("total_rows"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("seeded", "found", "missed", "unexpected")]
     )
-    return rows

@@ -1,7 +1,7 @@
 """Cleaning landed files incrementally, each file once, resumable after a stop.
 
-Files of the landing manifest are taken in landing order, a fixed number per
-load batch.  Every batch runs the cleaning verdicts over its rows; a valid row
+Files are taken in landing order, a fixed number per load batch; those that the
+landing manifest lacks are found by their rows.  Every batch runs the cleaning verdicts over its rows; a valid row
 whose key any earlier batch saw (flagged or not) is a duplicate.  Clean rows are
 appended to the month partitions and bad rows to the quarantine.
 
@@ -22,11 +22,10 @@ inspection but publishes nothing and is not marked done, and processing stops
 with :class:`QualityGateError` (carrying the batch id) until it is resolved.
 It is resolved either by fixing the landed rows and running again, or by
 approving the reviewed batch: a run given its id in ``approved`` publishes it
-whatever its bad rate.  Files without rows are logged like any other file.
+whatever its bad rate, and the log says so.  Only the caller approves.  Files without rows are logged like any other file.
 
 What reaches the driver per batch is its file list (at most
-``files_per_batch`` entries, which is also what bounds the broadcast of the
-list into the row scan) and one row of counts.
+``files_per_batch`` entries, which the row scan filters by) and one row of counts.
 """
 
 from __future__ import annotations
@@ -43,8 +42,8 @@ from pyspark.sql import types as T
 from vellum.functions.columns import is_blank
 from vellum.operators.metrics import DEFAULT_THRESHOLD, QualityGateError, RunMetrics, check_gate, run_summary
 from vellum.operators.verdicts import ISSUE, add_date_parts
+from vellum.plans.curation import stage_rows
 from vellum.schema import DATE_PART_COLUMNS, KEY_COLUMNS, PUBLISHED_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS
-from vellum.session import work_path
 from vellum.sources import tables
 from vellum.sources.csv_files import CSV_OPTIONS
 from vellum.streaming.batches import BATCH, path_exists, write_batch
@@ -107,7 +106,15 @@ def _done_batches(spark: SparkSession, paths: IncrementalPaths) -> DataFrame:
     return spark.read.parquet(paths.done).select(BATCH).distinct()
 
 
-def next_batch(spark: SparkSession, manifest: DataFrame, paths: IncrementalPaths, files_per_batch: int) -> tuple[int, DataFrame] | None:
+def files_to_clean(raw: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every file with rows or a manifest entry: ``file_id`` (NULL if not listed), ``file_path`` and ``landed_at``."""
+    listed = manifest.groupBy("file_path").agg(F.min("file_id").cast("long").alias("file_id"), F.min("landed_at").alias("listed_at"))
+    filled = raw.groupBy(F.col("source_file").alias("_file")).agg(F.min("landed_at").alias("filled_at"))
+    both = listed.join(filled, listed["file_path"].eqNullSafe(filled["_file"]), "full_outer")
+    return both.select("file_id", F.coalesce("file_path", "_file").alias("file_path"), F.coalesce("filled_at", "listed_at").alias("landed_at"))
+
+
+def next_batch(spark: SparkSession, files: DataFrame, paths: IncrementalPaths, files_per_batch: int) -> tuple[int, DataFrame] | None:
     """The batch to run next and its files: an unfinished planned batch, else a new plan; None when all files are done."""
     last_planned = _max_batch(spark, paths.planned)
     last_done = _max_batch(spark, paths.done)
@@ -115,11 +122,10 @@ def next_batch(spark: SparkSession, manifest: DataFrame, paths: IncrementalPaths
         plan = spark.read.parquet(paths.planned).where(F.col(BATCH) == last_planned).drop(BATCH)
         return last_planned, plan
     batch_id = 0 if last_planned is None else last_planned + 1
-    files = manifest.select(F.col("file_id").cast("long"), "file_path", "landed_at")
     if last_planned is not None:
-        logged = spark.read.parquet(paths.planned).select("file_id")
-        files = files.join(logged, "file_id", "left_anti")
-    chosen = files.orderBy("landed_at", "file_id").limit(files_per_batch).collect()
+        logged = spark.read.parquet(paths.planned).select(F.col("file_path").alias("_logged"))
+        files = files.join(logged, F.col("file_path").eqNullSafe(F.col("_logged")), "left_anti")
+    chosen = files.select(*PLAN_SCHEMA.names).orderBy("landed_at", "file_path").limit(files_per_batch).collect()
     if not chosen:
         return None
     write_batch(spark.createDataFrame(chosen, PLAN_SCHEMA).coalesce(1), paths.planned, batch_id)
@@ -149,25 +155,28 @@ def run_file_batch(
     threshold: float = DEFAULT_THRESHOLD,
     required: Sequence[str] = tuple(REQUIRED_COLUMNS),
     keys: Sequence[str] = tuple(KEY_COLUMNS),
+    approved: bool = False,
 ) -> RunMetrics:
-    """Clean the rows of the planned files; raise :class:`QualityGateError` when the batch fails the gate."""
+    """Clean the rows of the planned files; raise :class:`QualityGateError` when the batch fails the gate and isn't ``approved``."""
     keys = list(keys)
-    # The plan holds at most files_per_batch rows, so broadcasting it is bounded.
-    files = F.broadcast(plan.select(F.col("file_path").alias("source_file")))
-    rows = raw.join(files, "source_file", "left_semi")
+    # A filter by value reaches the scan, which then skips row groups without these files.
+    names = [r.file_path for r in plan.select("file_path").collect()]
+    of_batch = F.col("source_file").isin([n for n in names if n is not None])
+    rows = raw.where(of_batch | F.col("source_file").isNull() if None in names else of_batch)
     flagged = flag_batch(spark, rows, batch_id, paths.seen_keys, required, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         metrics = RunMetrics.collect(run_summary(flagged.drop(SEEN_COL), threshold))
         log.info("batch %d: %s", batch_id, metrics.log_line())
         _write_quarantine(flagged.where(F.col(ISSUE).isNotNull()).drop(SEEN_COL), paths.quarantine, batch_id)
-        check_gate(metrics, threshold)
+        if not approved:
+            check_gate(metrics, threshold, paths.quarantine)
         clean = add_date_parts(flagged.where(F.col(ISSUE).isNull()).drop(ISSUE, SEEN_COL))
         write_batch(clean.hint("rebalance", *DATE_PART_COLUMNS), paths.publication, batch_id, DATE_PART_COLUMNS)
         first_seen = flagged.where(~F.col(SEEN_COL) & ~is_blank(keys[0])).select(*keys).distinct()
         write_batch(first_seen, paths.seen_keys, batch_id)
     finally:
         flagged.unpersist()
-    done = metrics.to_frame(spark).withColumn("files", F.lit(plan.count()).cast("long"))
+    done = metrics.to_frame(spark).withColumn("files", F.lit(len(names)).cast("long")).withColumn("approved", F.lit(approved))
     write_batch(done.coalesce(1), paths.done, batch_id)
     return metrics
 
@@ -183,15 +192,15 @@ def process_landed_files(
     approved: Collection[int] = (),
 ) -> list[BatchOutcome]:
     """Process pending files batch by batch; stop after ``max_batches``, at a failing batch, or when none is left."""
+    files, _ = stage_rows(spark, files_to_clean(raw, manifest), "landed-files")
     outcomes = []
     while max_batches is None or len(outcomes) < max_batches:
-        step = next_batch(spark, manifest, paths, files_per_batch)
+        step = next_batch(spark, files, paths, files_per_batch)
         if step is None:
             break
         batch_id, plan = step
-        limit = 1.0 if batch_id in approved else threshold
         try:
-            metrics = run_file_batch(spark, raw, plan, batch_id, paths, limit)
+            metrics = run_file_batch(spark, raw, plan, batch_id, paths, threshold, approved=batch_id in approved)
         except QualityGateError as err:
             err.batch_id = batch_id
             raise
@@ -200,7 +209,7 @@ def process_landed_files(
 
 
 def _committed(spark: SparkSession, path: str, paths: IncrementalPaths) -> DataFrame:
-    return spark.read.parquet(path).join(F.broadcast(_done_batches(spark, paths)), BATCH, "left_semi")
+    return spark.read.parquet(path).join(_done_batches(spark, paths), BATCH, "left_semi")
 
 
 def read_incremental_publication(spark: SparkSession, paths: IncrementalPaths) -> DataFrame:
@@ -212,34 +221,32 @@ def read_incremental_publication(spark: SparkSession, paths: IncrementalPaths) -
 
 
 def read_incremental_quarantine(spark: SparkSession, paths: IncrementalPaths, schema: T.StructType) -> DataFrame:
-    """Quarantined rows of all done batches with their reason (``schema`` names the CSV columns)."""
+    """Quarantined rows of all done batches with their reason (``schema`` names the CSV columns).
+
+    A batch that failed the gate and had no bad row once its files were fixed
+    leaves the rows of its failed attempt behind; its done row says to skip them.
+    """
     from vellum.sources.csv_files import read_csv
 
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType(), True)])
     rows = read_csv(spark, paths.quarantine, full, enforce_header=False)
-    return rows.join(F.broadcast(_done_batches(spark, paths)), BATCH, "left_semi").drop(BATCH)
+    with_bad_rows = spark.read.parquet(paths.done).where("bad_count > 0").select(BATCH)
+    return rows.join(with_bad_rows, BATCH, "left_semi").drop(BATCH)
 
 
-def incremental_curation_by_file(spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """Clean the landed files in batches and return the publication.
+def curate_landed_files(
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    max_batches: int | None = None,
+    approved: Collection[int] = (),
+) -> DataFrame:
+    """Clean the files of ``folder`` that the log under ``root`` doesn't name yet, and return the whole publication.
 
-    The run stops after two batches and resumes from the log.  A batch that
-    fails the gate stops processing; it is then approved after review (its
-    quarantine has been written) and processing resumes with it.
+    Raises :class:`QualityGateError` with a ``batch_id`` at a batch that fails the gate.
     """
-    raw = tables.drawing_revisions(spark, folder)
-    manifest = tables.landed_files(spark, folder)
-    paths = IncrementalPaths(work_path(spark, "incremental"))
-    approved: set[int] = set()
-    limit = 2
-    while True:
-        try:
-            process_landed_files(spark, raw, manifest, paths, files_per_batch, max_batches=limit, approved=approved)
-        except QualityGateError as stop:
-            log.warning("batch %d stopped processing: %s", stop.batch_id, stop)
-            approved.add(stop.batch_id)
-            continue
-        if limit is None:
-            break
-        limit = None
+    paths = IncrementalPaths(root)
+    raw, manifest = tables.drawing_revisions(spark, folder), tables.landed_files(spark, folder)
+    process_landed_files(spark, raw, manifest, paths, files_per_batch, max_batches=max_batches, approved=approved)
     return read_incremental_publication(spark, paths)

@@ -153,6 +153,11 @@ def dq_rate_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return R.dq_rate_by_file(flag_rows(_raw(spark, folder)), tables.landed_files(spark, folder))
 
 
+def sender_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad-row rate per sending system and landing month, next to the month before."""
+    return R.sender_quality_trend(flag_rows(_raw(spark, folder)), tables.landed_files(spark, folder))
+
+
 def reconcile_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Declared against actual rows per landed file."""
     return R.reconcile_landed_files(_raw(spark, folder), tables.landed_files(spark, folder))
@@ -378,6 +383,16 @@ FROM (SELECT source_file, count(*)::BIGINT AS total, count(dq_issue)::BIGINT AS
 LEFT JOIN landed_files l ON l.file_path = f.source_file
 """
 
+SENDER_QUALITY_TREND_SQL = f"""
+WITH s AS (SELECT file_path, arg_min_null(uploader, file_id) AS uploader FROM landed_files GROUP BY file_path),
+m AS (SELECT s.uploader, year(landed_at)::INT AS landed_year, month(landed_at)::INT AS landed_month,
+             count(*)::BIGINT AS total, count(dq_issue)::BIGINT AS bad
+      FROM {_F} f LEFT JOIN s ON s.file_path = f.source_file GROUP BY ALL)
+SELECT *, bad::DOUBLE / total AS bad_rate,
+       lag(bad::DOUBLE / total) OVER (PARTITION BY uploader ORDER BY landed_year, landed_month) AS previous_rate
+FROM m
+"""
+
 RECONCILE_LANDED_FILES_SQL = """
 WITH a AS (SELECT source_file, count(*)::BIGINT AS n FROM drawing_revisions GROUP BY source_file)
 SELECT l.file_id, l.file_path, l.declared_rows, coalesce(a.n, 0)::BIGINT AS actual_rows,

@@ -88,12 +88,23 @@ def land_raw_csv(rows: DataFrame, root: str, file_col: str = "source_file", colu
     )
 
 
+def _check_header_case(spark: SparkSession, root: str) -> None:
+    """Raise for a file whose header names the export columns in other letter case, which Spark's own check lets pass."""
+    header = ",".join(EXPORT_COLUMNS)
+    lines = spark.read.option("recursiveFileLookup", "true").text(root)
+    line = F.translate("value", '"\ufeff', "")
+    wrong = lines.where((F.lower(line) == header) & (line != header)).select("_metadata.file_path").first()
+    if wrong is not None:
+        raise ValueError(f"{wrong[0]}: the header differs from the export columns in letter case")
+
+
 def read_raw_csv(spark: SparkSession, root: str, file_col: str = "source_file") -> DataFrame:
     """Read landed export files: 15 text columns bound by header name, plus the file they came from.
 
     A file whose header is not exactly the 15 export names in order, or a line
     with the wrong field count, stops the read with an error naming the file.
     """
+    _check_header_case(spark, root)
     schema = T.StructType(EXPORT_SCHEMA.fields + [T.StructField(file_col, T.StringType(), True)])
     return read_csv(spark, root, schema).select(*EXPORT_COLUMNS, file_col)
 
@@ -104,6 +115,9 @@ def landed_file_counts(spark: SparkSession, root: str, file_col: str = "source_f
 
 
 def export_result(df: DataFrame, path: str) -> DataFrame:
-    """Store a query result as CSV with header at ``path``, replacing it, and return it read back."""
-    write_csv(df, path)
+    """Store a query result as CSV with header at ``path``, replacing it, and return it read back.
+
+    NULL and empty text are both written as an empty field and read back as NULL.
+    """
+    write_csv(df, path, emptyValue="")
     return read_csv(df.sparkSession, path, df.schema)

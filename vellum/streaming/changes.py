@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vellum.functions.columns import utc_date
 from vellum.operators import changes as C
 from vellum.session import hadoop_fs
 from vellum.schema import CHANGE_VALUE_COLUMNS, DATE_PART_COLUMNS, EXPORT_COLUMNS, KEY_COLUMNS
@@ -52,7 +53,7 @@ DELETED = "deleted"
 
 def late_change(received_at: str = "received_at", changed_at: str = "changed_at", delay: str = WATERMARK_DELAY) -> F.Column:
     """True when the change's day had closed when it arrived: watermark at or past the day's end."""
-    day_end = F.date_add(F.to_date(F.col(changed_at)), 1).cast("timestamp")
+    day_end = F.timestamp_seconds((F.unix_date(utc_date(changed_at)) + 1).cast("bigint") * 86_400)
     watermark = F.col(received_at) - F.expr(f"INTERVAL {delay}")
     return watermark >= day_end
 
@@ -60,7 +61,7 @@ def late_change(received_at: str = "received_at", changed_at: str = "changed_at"
 def daily_change_counts(changes: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Kept changes, kept deletes and dropped late changes per UTC day of ``changed_at``."""
     late = late_change(delay=delay)
-    return changes.groupBy(F.to_date("changed_at").alias("change_day")).agg(
+    return changes.groupBy(utc_date("changed_at").alias("change_day")).agg(
         F.count(F.when(~late, F.lit(1))).alias("changes"),
         F.count(F.when(~late & (F.col("op") == F.lit("D")), F.lit(1))).alias("deletes"),
         F.count(F.when(late, F.lit(1))).alias("dropped"),
