@@ -30,13 +30,15 @@ def test_merge_rerun_changes_nothing(spark, sf001):
     config = _config(spark, "merge-twice", register=False)
     run_curation(spark, _raw(spark, sf001), config)
     feed = C.dedupe_changes(tables.revision_updates(spark, sf001))
-    rejects = config.publication_path + "-rejects"
-    changes.merge_into_publication(spark, config, feed, rejects)
+    rejects, removed = config.publication_path + "-rejects", config.publication_path + "-removed"
+    changes.merge_into_publication(spark, config, feed, rejects, removed)
+    rejected = spark.read.parquet(rejects).count()
     first = multiset([tuple(r) for r in changes.read_merged_publication(spark, config.publication_path).collect()])
-    changes.merge_into_publication(spark, config, feed, rejects)
+    changes.merge_into_publication(spark, config, feed, rejects, removed)
     second = multiset([tuple(r) for r in changes.read_merged_publication(spark, config.publication_path).collect()])
     assert first == second
-    assert spark.read.parquet(rejects).count() > 0
+    assert spark.read.parquet(removed).count() > 0
+    assert spark.read.parquet(rejects).count() == rejected > 0
 
 
 def test_older_change_never_overwrites(spark):

@@ -23,6 +23,7 @@ from vellum.plans.curation import CurationConfig, run_curation, stage_rows
 from vellum.schema import CHANGE_VALUE_COLUMNS, DATE_PART_COLUMNS, EXPORT_COLUMNS, KEY_COLUMNS
 from vellum.session import hadoop_fs
 from vellum.sources import catalog, publication, tables
+from vellum.streaming.batches import path_exists
 
 log = logging.getLogger("vellum.changes")
 
@@ -67,6 +68,7 @@ def merge_into_publication(
     config: CurationConfig,
     changes: DataFrame,
     rejects_path: str,
+    removed_path: str,
     keys: Sequence[str] = tuple(KEY_COLUMNS),
 ) -> MergeResult:
     """Merge deduplicated ``changes`` into the publication of ``config``, rewriting only affected partitions.
@@ -76,13 +78,22 @@ def merge_into_publication(
     are written once to a staging folder in the shared work area, which cuts the
     lineage back to the publication being replaced, and then swapped in with a
     dynamic partition overwrite.  Partitions that the merge empties are removed.
+
+    Changes that name no revision go to ``rejects_path``.  Keys that a merge
+    removes are added to ``removed_path``, so that a later merge doesn't take
+    their changes for those of unknown revisions.
     """
     keys = list(keys)
     partition_by = list(config.partition_by)
     current = read_merged_publication(spark, config.publication_path, partition_by)
     winners = C.latest_changes(changes, keys)
 
-    C.unmatched_changes(changes, current, keys).write.mode("overwrite").parquet(rejects_path)
+    known = current.select(*keys)
+    if path_exists(spark, removed_path):
+        known = known.unionByName(spark.read.parquet(removed_path).select(*keys))
+    C.unmatched_changes(changes, known, keys).write.mode("overwrite").parquet(rejects_path)
+    # Before the rows go: a merge that stops in between finds them again.
+    winners.where("op = 'D'").select(*keys, "change_id").join(current.select(*keys), keys, "left_semi").write.mode("append").parquet(removed_path)
 
     affected = [
         tuple(r) for r in current.join(winners.select(*keys), keys, "left_semi").select(*partition_by).distinct().collect()
@@ -115,7 +126,8 @@ def upsert_revision_updates(spark: SparkSession, folder: str) -> DataFrame:
     config = _config(spark, "upsert", table="revisions_merged")
     run_curation(spark, _raw(spark, folder), config)
     feed = C.dedupe_changes(tables.revision_updates(spark, folder))
-    result = merge_into_publication(spark, config, feed, config.publication_path.rsplit("/", 1)[0] + "/rejects")
+    root = config.publication_path.rsplit("/", 1)[0]
+    result = merge_into_publication(spark, config, feed, f"{root}/rejects", f"{root}/removed")
     log.info("merge rewrote %d partitions, removed %d", result.rewritten_partitions, result.removed_partitions)
     return read_merged_publication(spark, config.publication_path).select(*MERGED_COLUMNS)
 
