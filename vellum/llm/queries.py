@@ -80,7 +80,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of equal document counts that keep equal texts together."""
     placed = assign_shards(read_table(spark, folder, "documents").select("doc_id", "text"))
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
