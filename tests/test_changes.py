@@ -16,6 +16,7 @@ from vellum.testing import assert_same_rows, multiset
         ("upsert_revision_updates", changes.MERGED_REVISIONS_SQL),
         ("revision_status_history", changes.STATUS_HISTORY_SQL),
         ("engineer_change_sessions", changes.CHANGE_SESSIONS_SQL),
+        ("month_end_status_counts", changes.MONTH_END_STATUS_SQL),
     ],
 )
 def test_change_jobs_match_sql(spark, sf001, name, sql):
@@ -73,3 +74,24 @@ def test_sessions_split_only_beyond_thirty_minutes(spark):
     df = spark.createDataFrame(rows, "change_id bigint, drawing_number string, revision string, changed_at timestamp, changed_by string")
     got = sorted((r.session_start, r.changes, r.revisions) for r in C.change_sessions(df).collect())
     assert got == [(t0, 2, 2), (t0 + dt.timedelta(minutes=60, microseconds=1), 1, 1)]
+
+
+def test_month_ends_between_versions_are_counted(spark):
+    day = dt.datetime
+    rows = [
+        ("D1", "A", 0, "Draft", False, day(2025, 1, 10)),
+        ("D1", "A", 1, "Approved", False, day(2025, 4, 1)),  # midnight: counts from the end of April
+        ("D2", "A", 0, "Draft", False, day(2025, 3, 5)),  # landed after its own change, which stays the last version
+        ("D2", "A", 1, None, True, day(2025, 2, 5)),
+        ("D3", "A", 0, None, False, day(2025, 4, 2)),
+    ]
+    history = spark.createDataFrame(rows, "drawing_number string, revision string, version int, status string, deleted boolean, valid_from timestamp")
+    got = {(r.month_end, r.status, r.revisions) for r in C.month_end_counts(history).collect()}
+    end = dt.date
+    assert got == {
+        (end(2025, 1, 31), "Draft", 1),
+        (end(2025, 2, 28), "Draft", 1),
+        (end(2025, 3, 31), "Draft", 1),
+        (end(2025, 4, 30), "Approved", 1),
+        (end(2025, 4, 30), None, 1),
+    }

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vellum.operators import metrics as M
+from vellum.operators.register import conform_register
 from vellum.operators.verdicts import clean_rows, flag_rows, quarantined_rows
 from vellum.plans import cleaning
 from vellum.schema import RAW_SCHEMA
@@ -85,3 +86,24 @@ def test_gate_passes_at_exactly_ten_percent():
     M.check_gate(M.RunMetrics(10, 1, 1, 0, 0, 0.1, True))
     with pytest.raises(M.QualityGateError):
         M.check_gate(M.RunMetrics(9, 1, 1, 0, 0, 1 / 9, False))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_register_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same_rows(cleaning.conform_drawing_register(spark, path), path, cleaning.DRAWING_REGISTER_SQL)
+
+
+def test_register_merges_spellings_of_a_revision(spark):
+    rows = [
+        _row(drawing_number=" d1", revision="a", client_name="ACME  Works", status="approved ", issued_date="03/02/2025", landed_at=dt.datetime(2025, 2, 1)),
+        _row(drawing_number="D1", revision="A", client_name="Other", status="Draft", landed_at=dt.datetime(2025, 3, 1)),
+        _row(drawing_number="D1", revision=None, client_name="Nobody", status="lost", issued_date="2025/02/30"),
+    ]
+    clients = spark.createDataFrame([(7, "Acme Works"), (4, "acme works"), (1, None), (2, " ")], "client_id bigint, client_name string")
+    engineers = spark.createDataFrame([], "engineer_id bigint, display_name string")
+    got = conform_register(spark.createDataFrame(rows, RAW_SCHEMA), clients, engineers).collect()
+    assert {(r.drawing_number, r.revision, r.client_id, r.status, r.issued_date, r.source_rows) for r in got} == {
+        ("D1", "A", 4, "Approved", dt.date(2025, 2, 3), 2),
+        ("D1", None, None, None, None, 1),
+    }

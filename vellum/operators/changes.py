@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.functions.columns import utc_date
 from vellum.schema import CHANGE_VALUE_COLUMNS, KEY_COLUMNS
 
 LAST_CHANGE_ID = "last_change_id"
@@ -132,6 +133,43 @@ def status_history(published: DataFrame, changes: DataFrame, keys: Sequence[str]
     )
 
 
+def month_end_counts(history: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> DataFrame:
+    """Revisions in each status at every month end, from the versions of :func:`status_history`.
+
+    A version holds from its ``valid_from`` until a later version's.  It adds one
+    to its status in the month where it begins and takes one away where it ends,
+    so only these changes per month and status are shuffled, not a row for each
+    revision and month.  Running totals of them are the counts.
+    """
+    later = Window.partitionBy(*keys).orderBy("version").rowsBetween(1, Window.unboundedFollowing)
+    month = lambda ts: F.year(utc_date(ts)) * 12 + F.month(utc_date(ts)) - 1
+    spans = history.withColumn("_until", F.first("valid_from", ignorenulls=True).over(later)).select(
+        "status", "deleted", month("valid_from").alias("_from"), month("_until").alias("_to")
+    )
+    counted = ~F.col("deleted") & (F.col("_to").isNull() | (F.col("_to") > F.col("_from")))
+    begins = F.struct(F.col("_from").alias("month"), F.when(counted, 1).otherwise(0).alias("change"))
+    ends = F.struct(F.col("_to").alias("month"), F.when(counted, -1).otherwise(0).alias("change"))
+    steps = (
+        spans.where(F.col("_from").isNotNull())
+        .select("status", F.explode(F.array(begins, ends)).alias("_step"))
+        .where("_step.month IS NOT NULL")
+        .groupBy("status", F.col("_step.month").alias("month"))
+        .agg(F.sum("_step.change").alias("change"))
+    )
+    # From here on there is one row per status and month.
+    by_month = Window.partitionBy("status").orderBy("month")
+    last = F.max("month").over(Window.partitionBy())
+    totals = steps.select(
+        "status",
+        "month",
+        F.sum("change").over(by_month).alias("revisions"),
+        F.coalesce(F.lead("month").over(by_month) - 1, last).alias("_through"),
+    )
+    held = totals.where("revisions > 0").select("status", "revisions", F.explode(F.sequence("month", "_through")).alias("month"))
+    first_day = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    return held.select(F.last_day(first_day).alias("month_end"), "status", "revisions")
+
+
 def change_sessions(changes: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Working sessions per engineer: changes more than 30 idle minutes apart start a new one."""
     rows = changes.where(F.col("changed_by").isNotNull())

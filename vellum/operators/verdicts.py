@@ -16,14 +16,16 @@ A window ``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends every row
 of a key to one task.  One key (or a block of exact copies) may hold a large
 share of a big table, and adaptive execution cannot split a window group.
 
-Instead, the first row of each key is found with ``min(struct(order..., row_id))``
-grouped by key.  That aggregate is computed partially on the map side, so a hot
-key costs one row per map task in the shuffle.  The rows are then joined back to
-their key's first ``row_id``; adaptive execution splits a skewed join partition
-on the row side and replicates the one matching row.  Rows with a blank first
-required column never need a rank (their reason does not depend on it), so they
-are left out of the aggregate and given a salt that spreads them over the
-cluster instead of piling into one join partition per blank value.
+Instead, keys are counted first, which reads and shuffles the key columns alone.
+Only rows of repeated keys, a small part of a healthy input, are then compared,
+with ``min(struct(order..., row_id))`` grouped by key.  Both aggregates are
+computed partially on the map side, so a hot key costs one row per map task in
+the shuffle.  The rows are then joined to the first ``row_id`` of the repeated
+keys; adaptive execution broadcasts that side where its measured size is small,
+and splits a skewed join partition on the row side where it isn't.  Rows with a
+blank first required column never need a rank (their reason does not depend on
+it), so they are left out of the aggregates and given a salt that spreads them
+over the cluster instead of piling into one join partition per blank value.
 
 ``row_id`` breaks ties among identical rows.  It must be stable when a task is
 retried: by default it is ``monotonically_increasing_id()`` taken right on the
@@ -46,6 +48,7 @@ DUPLICATE_LABEL = "duplicate_drawing_revision"
 _RID = "_vellum_row_id"
 _FIRST = "_vellum_first_id"
 _SALT = "_vellum_salt"
+_KEY = "_vellum_key"
 _SALT_BUCKETS = 4096
 
 
@@ -102,21 +105,24 @@ def flag_rows(
 
     rank_first = [F.col(issue_col).isNotNull()] if prefer_valid else []
     sort_struct = F.struct(*rank_first, *[F.col(c) for c in order], F.col(_RID).alias("rid"))
-    firsts = ranked.groupBy(*keys).agg(F.min(sort_struct)["rid"].alias(_FIRST))
+    names = [f"{_KEY}{i}" for i in range(len(keys))]
+    named = [F.col(k).alias(n) for k, n in zip(keys, names)]
+    same_key = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
+    repeated = ranked.groupBy(*named).count().where("count > 1").select(*names)
+    firsts = ranked.join(repeated, same_key, "left_semi").groupBy(*named).agg(F.min(sort_struct)["rid"].alias(_FIRST))
 
     salted = rows.withColumn(
         _SALT,
         F.when(unranked, F.pmod(F.xxhash64(F.col(_RID)), F.lit(_SALT_BUCKETS)) + 1).otherwise(F.lit(0)),
     )
-    firsts = firsts.withColumn(_SALT, F.lit(0))
-    cond = [salted[k].eqNullSafe(firsts[k]) for k in keys] + [salted[_SALT] == firsts[_SALT]]
-    joined = salted.join(firsts, cond, "left")
+    firsts = firsts.withColumn(f"{_KEY}_salt", F.lit(0))
+    joined = salted.join(firsts, same_key + [F.col(_SALT) == F.col(f"{_KEY}_salt")], "left")
 
     verdict = F.coalesce(
         F.col(issue_col),
         F.when(F.col(_RID) != F.col(_FIRST), F.lit(duplicate_label)),
     )
-    return joined.select(*[salted[c] for c in original], verdict.alias(issue_col))
+    return joined.select(*original, verdict.alias(issue_col))
 
 
 def clean_rows(flagged: DataFrame, issue_col: str = ISSUE) -> DataFrame:

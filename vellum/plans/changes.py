@@ -140,6 +140,11 @@ def revision_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return C.status_history(_published(spark, folder), feed)
 
 
+def month_end_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Revisions in each status at every month end, to see whether the approval backlog grows."""
+    return C.month_end_counts(revision_status_history(spark, folder))
+
+
 def engineer_change_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each engineer's changes grouped into sessions split by more than 30 idle minutes."""
     return C.change_sessions(C.dedupe_changes(tables.revision_updates(spark, folder)))
@@ -177,6 +182,17 @@ SELECT drawing_number, revision, (row_number() OVER w - 1)::INT AS version, {_VA
 FROM v WINDOW w AS (PARTITION BY drawing_number, revision ORDER BY kind, valid_from, cid)
 """
 
+# Each month end with every revision's last version before it.
+MONTH_END_STATUS_SQL = f"""
+WITH h AS ({STATUS_HISTORY_SQL}),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(valid_from)) + INTERVAL 1 MONTH,
+                                    date_trunc('month', max(valid_from)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS midnight FROM h),
+s AS (SELECT midnight, drawing_number, revision, max(version) AS version FROM m JOIN h ON h.valid_from < midnight GROUP BY ALL)
+SELECT (midnight - INTERVAL 1 DAY)::DATE AS month_end, status, count(*)::BIGINT AS revisions
+FROM s JOIN h ON h.version = s.version AND h.drawing_number = s.drawing_number AND h.revision IS NOT DISTINCT FROM s.revision
+WHERE NOT deleted GROUP BY ALL
+"""
+
 CHANGE_SESSIONS_SQL = f"""
 WITH c AS (SELECT * FROM {_C} WHERE changed_by IS NOT NULL),
 g AS (SELECT *, CASE WHEN lag(changed_at) OVER o IS NULL OR changed_at - lag(changed_at) OVER o > INTERVAL 30 MINUTE

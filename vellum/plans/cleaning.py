@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import metrics as M
+from vellum.operators.register import DATE_COLUMNS, ENGINEER_COLUMNS, TEXT_COLUMNS, conform_register
 from vellum.operators.verdicts import add_date_parts, clean_rows, flag_rows, quarantined_rows
 from vellum.plans.curation import CurationConfig, curate_or_keep, run_curation
-from vellum.schema import DATE_PART_COLUMNS, EXPORT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from vellum.schema import DATE_PART_COLUMNS, EXPORT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, STANDARD_STATUSES
 from vellum.session import work_path
 from vellum.sources import catalog, csv_files, publication, tables
 
@@ -118,6 +119,35 @@ REPUBLISHED_MONTHS_SQL = (
 )
 
 
+def _normal(c: str) -> str:
+    return f"nullif(regexp_replace(trim({c}, ' '), ' {{2,}}', ' ', 'g'), '')"
+
+
+def _any_date(c: str) -> str:
+    layouts = {"[0-9]{4}-[0-9]{2}-[0-9]{2}": "%Y-%m-%d", "[0-9]{4}/[0-9]{2}/[0-9]{2}": "%Y/%m/%d", "[0-9]{2}/[0-9]{2}/[0-9]{4}": "%d/%m/%Y"}
+    return "CASE " + " ".join(f"WHEN regexp_full_match(trim({c}, ' '), '{p}') THEN try_strptime(trim({c}, ' '), '{f}')::DATE" for p, f in layouts.items()) + " END"
+
+
+def _master_id(table: str, name: str, id_col: str, c: str) -> str:
+    return f"(SELECT min({id_col}) FROM {table} m WHERE lower({_normal('m.' + name)}) = lower({_normal('r.' + c)}))"
+
+
+# The drawing register: published rows in standard form, one for each real revision.
+DRAWING_REGISTER_SQL = f"""
+WITH r AS (
+  SELECT *, upper({_normal("drawing_number")}) AS number, upper({_normal("revision")}) AS letter,
+         row_number() OVER (PARTITION BY number, letter ORDER BY {_ORDER}) AS rn, count(*) OVER (PARTITION BY number, letter) AS source_rows
+  FROM ({PUBLISHED_ROWS_SQL}))
+SELECT number AS drawing_number, letter AS revision, {_master_id("client_accounts", "client_name", "client_id", "client_name")} AS client_id,
+       {", ".join(f"{_normal(c)} AS {c}" for c in TEXT_COLUMNS)},
+       CASE lower({_normal("status")}) {" ".join(f"WHEN '{s.lower()}' THEN '{s}'" for s in STANDARD_STATUSES)} END AS status,
+       {", ".join(f"{_any_date(c)} AS {c}" for c in DATE_COLUMNS)},
+       {", ".join(f"{_master_id('engineers', 'display_name', 'engineer_id', c)} AS {c}_id" for c in ENGINEER_COLUMNS)},
+       source_rows::BIGINT AS source_rows
+FROM r WHERE rn = 1
+"""
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return tables.drawing_revisions(spark, folder)
 
@@ -245,6 +275,15 @@ def read_landed_csv(spark: SparkSession, root: str, manifest: DataFrame) -> Data
     return csv_files.read_raw_csv(spark, root).join(arrived, "source_file", "left").select(*RAW_COLUMNS)
 
 
+def conform_drawing_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the drawing register as Parquet, register it as ``drawings.register`` and read that table."""
+    published = clean_rows(flag_rows(_raw(spark, folder)))
+    register = conform_register(published, tables.client_accounts(spark, folder), tables.engineers(spark, folder))
+    path = work_path(spark, "register")
+    register.write.parquet(path)
+    return spark.table(catalog.register_files(spark, "drawings", "register", path))
+
+
 def export_query_result(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly status counts as CSV in a disposable folder and read them back."""
     return csv_files.export_result(monthly_revisions_by_status(spark, folder), work_path(spark, "export"))

@@ -57,6 +57,14 @@ def register_table(
     return f"{database}.{table}"
 
 
+def register_files(spark: SparkSession, database: str, table: str, path: str) -> str:
+    """Create or replace an unpartitioned external table over the Parquet files at ``path``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
+    spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
+    return f"{database}.{table}"
+
+
 def sync_partitions(spark: SparkSession, database: str, table: str) -> None:
     """Bring the table's partition list in line with its folders: add new, drop vanished."""
     spark.sql(f"MSCK REPAIR TABLE {qualified(database, table)} SYNC PARTITIONS")
