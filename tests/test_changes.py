@@ -95,3 +95,13 @@ def test_month_ends_between_versions_are_counted(spark):
         (end(2025, 4, 30), "Approved", 1),
         (end(2025, 4, 30), None, 1),
     }
+
+
+def test_sessions_run_on_past_midnight(spark):
+    # One busy account; its night shift crosses midnight without a break.
+    late = dt.datetime(2025, 1, 1, 23, 50)
+    times = [late, late + dt.timedelta(minutes=20), late + dt.timedelta(minutes=45), late + dt.timedelta(minutes=90)]
+    rows = [(i, "D1", "AABC"[i], t, "E. One") for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "change_id bigint, drawing_number string, revision string, changed_at timestamp, changed_by string")
+    got = sorted((r.session_start, r.session_end, r.changes, r.revisions) for r in C.change_sessions(df).collect())
+    assert got == [(times[0], times[2], 3, 2), (times[3], times[3], 1, 1)]

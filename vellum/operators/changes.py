@@ -25,10 +25,8 @@ from vellum.schema import CHANGE_VALUE_COLUMNS, KEY_COLUMNS
 LAST_CHANGE_ID = "last_change_id"
 LAST_CHANGED_AT = "last_changed_at"
 
-# Gap that ends a working session: more than 30 minutes.  Spark merges an
-# event into a session when it starts at or before the session's end, so two
-# changes exactly 30 minutes apart stay in one session.
-SESSION_GAP = "30 minutes"
+# Idle minutes that a working session outlasts; changes exactly this far apart are in one session.
+SESSION_GAP_MINUTES = 30
 
 
 def dedupe_changes(feed: DataFrame) -> DataFrame:
@@ -170,13 +168,36 @@ def month_end_counts(history: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS
     return held.select(F.last_day(first_day).alias("month_end"), "status", "revisions")
 
 
-def change_sessions(changes: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Working sessions per engineer: changes more than 30 idle minutes apart start a new one."""
-    rows = changes.where(F.col("changed_by").isNotNull())
-    sessions = rows.groupBy("changed_by", F.session_window("changed_at", gap).alias("_s")).agg(
+def _session_number(previous_end: Column, start: Column, gap_minutes: int, order: Window) -> Column:
+    """Running number of the session that a row is in, from where the row before it ended."""
+    idle = F.unix_micros(start) - F.unix_micros(previous_end)
+    return F.sum(F.when(idle <= gap_minutes * 60_000_000, 0).otherwise(1)).over(order)
+
+
+def change_sessions(changes: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Working sessions per engineer: changes more than ``gap_minutes`` idle minutes apart start a new one.
+
+    Changes are cut into sessions day by day, so an account that makes most of
+    all changes is spread over as many groups as it has days.  Only the days'
+    sessions, a few rows each, are then ordered per account to join those that
+    run on past midnight.
+    """
+    rows = changes.where(F.col("changed_by").isNotNull()).select("changed_by", "changed_at", *KEY_COLUMNS)
+    rows = rows.withColumn("_day", utc_date("changed_at"))
+    in_day = Window.partitionBy("changed_by", "_day").orderBy("changed_at")
+    rows = rows.withColumn("_before", F.lag("changed_at").over(in_day))
+    rows = rows.withColumn("_part", _session_number(F.col("_before"), F.col("changed_at"), gap_minutes, in_day)).drop("_before")
+
+    part = ["changed_by", "_day", "_part"]
+    parts = rows.groupBy(*part).agg(F.min("changed_at").alias("_start"), F.max("changed_at").alias("_end"))
+    in_account = Window.partitionBy("changed_by").orderBy("_start")
+    parts = parts.withColumn("_before", F.lag("_end").over(in_account))
+    parts = parts.withColumn("_session", _session_number(F.col("_before"), F.col("_start"), gap_minutes, in_account))
+
+    sessions = rows.join(parts.select(*part, "_session"), part).groupBy("changed_by", "_session").agg(
         F.min("changed_at").alias("session_start"),
         F.max("changed_at").alias("session_end"),
         F.count(F.lit(1)).alias("changes"),
         F.count_distinct(*KEY_COLUMNS).alias("revisions"),
     )
-    return sessions.select("changed_by", "session_start", "session_end", "changes", "revisions")
+    return sessions.drop("_session")

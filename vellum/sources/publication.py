@@ -18,6 +18,9 @@ from vellum.session import hadoop_fs
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Start of the names of folders that are being replaced; Spark skips names that start with a dot.
+_ASIDE = ".replaced-"
+
 
 def write_curated(df: DataFrame, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> None:
     """Replace the whole dataset at ``path`` with ``df``, partitioned by ``partition_by``."""
@@ -71,8 +74,11 @@ def compact_partitions(spark: SparkSession, path: str, partition_by: Sequence[st
 
     The rows are written once into a sibling folder, one task per partition, and
     each partition folder is then swapped in by renames: the old folder moves
-    aside, the new one takes its place, and the old one is deleted.
+    aside, the new one takes its place, and the old one is deleted.  A folder
+    moved aside has a name that readers skip.  If a stop left one without its
+    successor, the next compaction puts it back first, so no rows are lost.
     """
+    restore_partitions(spark, path, partition_by)
     staging = f"{path.rstrip('/')}.compact-{uuid.uuid4().hex[:12]}"
     current = read_curated(spark, path, partition_by)
     (
@@ -90,7 +96,7 @@ def compact_partitions(spark: SparkSession, path: str, partition_by: Sequence[st
             names.append(p.getName())
             p = p.getParent()
         target = jvm.org.apache.hadoop.fs.Path(target_root, "/".join(reversed(names)))
-        aside = jvm.org.apache.hadoop.fs.Path(target.toString() + f".old-{uuid.uuid4().hex[:8]}")
+        aside = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"{_ASIDE}{uuid.uuid4().hex[:8]}.{target.getName()}")
         if fs.exists(target):
             fs.rename(target, aside)
         fs.mkdirs(target.getParent())
@@ -100,6 +106,18 @@ def compact_partitions(spark: SparkSession, path: str, partition_by: Sequence[st
     fs.delete(staging_path, True)
 
 
+def restore_partitions(spark: SparkSession, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> None:
+    """Put back partition folders that a stopped compaction moved aside and did not replace."""
+    fs, root = hadoop_fs(spark, path)
+    for parent in _leaf_dirs(fs, root, len(partition_by) - 1):
+        for status in fs.listStatus(parent):
+            name = status.getPath().getName()
+            if name.startswith(_ASIDE):
+                target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent, name[len(_ASIDE) :].split(".", 1)[1])
+                if not fs.exists(target):
+                    fs.rename(status.getPath(), target)
+
+
 def _leaf_dirs(fs, root, depth: int):
     level = [root]
     for _ in range(depth):
