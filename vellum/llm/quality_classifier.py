@@ -9,14 +9,13 @@ its own odds times those of its site relative to the corpus.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.llm.columns import let, words_of
+from vellum.llm.columns import words_of
 from vellum.session import work_path
 
 # The model is fitted on at most this many labelled documents, chosen by hash.
@@ -29,41 +28,41 @@ LEAST_PRIOR, GREATEST_PRIOR = 2.0, 10_000.0
 
 
 def text_features(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with the columns the model reads: words and ratios of the whole text."""
+    """``docs`` with ``_features`` in place of ``text``: words and ratios of the whole text, for all models alike."""
     t = F.coalesce(F.col(text), F.lit(""))
     chars = F.greatest(F.length(t), F.lit(1))
-    # A column of its own, so that texts are split into words once.
-    docs, words = docs.withColumn("_all_words", words_of(F.lower(t), r"[\s\p{Punct}]+")), F.col("_all_words")
-    return docs.withColumns(
+    # Columns of their own, so that texts are split into words once, and repeated words dropped once.
+    docs = docs.withColumn("_all_words", words_of(F.lower(t), r"[\s\p{Punct}]+"))
+    docs = docs.withColumn("_words", F.array_distinct("_all_words"))
+    count = F.greatest(F.size("_all_words"), F.lit(1))
+    docs = docs.withColumns(
         {
-            "_words": F.array_distinct(words),
             "symbol_share": (F.length(t) - F.length(F.translate(t, "#*$%&|<>!{}[]\\~^@=_", ""))) / chars,
             "upper_share": (F.length(t) - F.length(F.translate(t, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))) / chars,
-            "distinct_share": let(words, lambda w: F.size(F.array_distinct(w)) / F.greatest(F.size(w), F.lit(1))),
-            "word_length": F.log1p(chars / F.greatest(F.size(words), F.lit(1))),
+            "distinct_share": F.size("_words") / count,
+            "word_length": F.log1p(chars / count),
         }
-    ).drop("_all_words")
+    )
+    docs = HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=WORD_FEATURES, binary=True).transform(docs)
+    docs = VectorAssembler(inputCols=[*SHAPES, "_hashed"], outputCol="_features").transform(docs)
+    return docs.drop("_all_words", "_words", "_hashed", *SHAPES, text)
 
 
-def fit_evidence(labelled: DataFrame, label: str) -> PipelineModel | float:
+def fit_evidence(labelled: DataFrame, label: str) -> LogisticRegressionModel | float:
     """A logistic model of ``label`` (0 or 1), or the only rate there is if labels don't differ."""
     seen = labelled.where(F.col(label).isNotNull())
     count, share = seen.agg(F.count(F.lit(1)), F.avg(label)).first()
     if not count or share in (0.0, 1.0):
         return 0.5 if share is None else share
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=WORD_FEATURES, binary=True),
-            VectorAssembler(inputCols=[*SHAPES, "_hashed"], outputCol="_features"),
-            LogisticRegression(featuresCol="_features", labelCol=label, regParam=0.01, maxIter=25, probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_y"),
-        ]
+    return LogisticRegression(
+        featuresCol="_features", labelCol=label, regParam=0.01, maxIter=25, probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_y"
     ).fit(seen)
 
 
-def _score(docs: DataFrame, model: PipelineModel | float, name: str) -> DataFrame:
+def _score(docs: DataFrame, model: LogisticRegressionModel | float, name: str) -> DataFrame:
     if isinstance(model, float):
         return docs.withColumn(name, F.lit(model))
-    return model.transform(docs).withColumn(name, vector_to_array("_p")[1]).drop("_hashed", "_features", "_p", "_raw", "_y")
+    return model.transform(docs).withColumn(name, vector_to_array("_p")[1]).drop("_p", "_raw", "_y")
 
 
 def _log_odds(p: Column) -> Column:
@@ -110,11 +109,11 @@ def classify_quality(
     chosen = labels.select(F.col(doc_id).alias("_labelled"), F.col(quality).alias("_quality"), F.col(toxic).alias("_toxic"))
     chosen = chosen.where(F.col("_labelled").isNotNull()).dropDuplicates(["_labelled"]).orderBy(F.xxhash64("_labelled"), "_labelled").limit(MAX_LABELLED)
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), host.alias("host"), path.alias("path"))
-    read = text_features(source, "text").drop("text")
+    read = text_features(source, "text")
     training = work_path(spark, "labelled")
     # The labels are bounded by MAX_LABELLED, so they can be broadcast; only their texts are read for training.
     known = source.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).repartition(spark.sparkContext.defaultParallelism)
-    text_features(known, "text").drop("text").write.parquet(training)
+    text_features(known, "text").write.parquet(training)
     labelled = spark.read.parquet(training)
     good, bad = fit_evidence(labelled, "_quality"), fit_evidence(labelled, "_toxic")
 
