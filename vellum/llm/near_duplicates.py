@@ -23,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.llm.columns import free_name
@@ -147,15 +147,11 @@ def _cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _linker(width: int, percent: int):
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in _cells(frames):
-            sets = [shingle_set(t, width) for t in cell["text"]]
-            # An id given to several texts brings them all; only the node's own text counts.
-            own = [k for k, (s, key) in enumerate(zip(sets, cell["set_key"])) if set_key(s) == bytes(key)]
-            nodes, blocks = cell["node"].to_numpy()[own], cell["block"].to_numpy()[own]
-            _, first = np.unique(nodes, return_index=True)
-            if len(first) > 1:
-                links = link_cell([sets[own[k]] for k in first], blocks[first], percent)
+            nodes = cell["node"].to_numpy()
+            if len(nodes) > 1:
+                links = link_cell([shingle_set(t, width) for t in cell["text"]], cell["block"].to_numpy(), percent)
                 if links:
-                    yield pd.DataFrame([(nodes[first[a]], nodes[first[b]]) for a, b in links], columns=["u", "v"])
+                    yield pd.DataFrame([(nodes[a], nodes[b]) for a, b in links], columns=["u", "v"])
 
     return link
 
@@ -167,75 +163,79 @@ def _stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def near_duplicate_groups(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
-) -> DataFrame:
-    """One row per document with the group that its text belongs to.
+def _least(doc_id: str, row: str) -> Column:
+    """The least id and its first row; rows without an id come last."""
+    return F.min(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("doc_id"), F.col(row).alias("row")))
 
-    Columns ``doc_id``, ``n_shingles`` (size of the text's set of
-    ``width``-word shingles), ``component_id`` (the least id that similar texts
-    connect it to, its own included) and ``kept`` (whether that is its own id).
-    A text with fewer words is one shingle.  A null, empty or blank text has
-    none and is linked with nothing.  Repeated rows each come back; a row
-    without an id gets the group of equal texts, and is kept only if none of
-    them has an id.
-    """
-    spark = docs.sparkSession
-    source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    signed = _stage(source.select("doc_id", _sign(width)("text").alias("s")).select("doc_id", "s.*"), "signed")
 
-    nodes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    nodes = _stage(nodes.where(F.col("node").isNotNull()), "texts")
-    first = signed.join(nodes, (signed["doc_id"] == nodes["node"]) & (signed["set_key"] == nodes["set_key"]), "left_semi")
+def _group_rows(source: DataFrame, width: int, percent: int) -> DataFrame:
+    """The group of each row of ``source``, a written table with ``row`` (unique), ``doc_id`` and ``text``."""
+    spark = source.sparkSession
+    signed = source.select("row", "doc_id", _sign(width)("text").alias("s")).select("row", "doc_id", "s.*")
+    # Rows without words are copies of each other only if they have the same id.
+    blank = F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.concat(F.lit("row "), F.col("row").cast("string")))
+    signed = _stage(signed.withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.encode(blank, "UTF-8"))), "signed")
+
+    nodes = signed.groupBy("set_key").agg(_least("doc_id", "row").alias("first"), F.max("n_shingles").alias("n_shingles"))
+    nodes = _stage(nodes.select("set_key", "n_shingles", F.col("first.row").alias("node"), F.col("first.doc_id").alias("least_id")), "texts")
+    first = signed.join(nodes, signed["row"] == nodes["node"], "left_semi")
     # Dealt out by band once, for both the count and the join.
-    banded = first.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")).repartition("band")
+    banded = first.select(F.col("row").alias("node"), F.explode("bands").alias("band")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("node").alias("u"), F.max("node").alias("_last")).where("u < _last")
     candidates = banded.join(shared, "band").where("u < node").select("u", F.col("node").alias("v")).distinct()
     clusters = connected_components(spark, candidates)
 
-    members = _stage(
-        clusters.select("node", F.col("component").alias("cluster")).join(nodes, "node").join(
-            signed.where("n_shingles > 0").groupBy("set_key").agg(F.max("n_shingles").alias("n_shingles")), "set_key"
-        ),
-        "members",
-    )
+    members = _stage(clusters.select("node", F.col("component").alias("cluster")).join(nodes.select("node", "n_shingles"), "node"), "members")
     size = F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)
     sizes = members.groupBy("cluster").agg(F.ceil(size).cast("int").alias("blocks"))
     placed = members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     cells = (
-        source.join(placed.hint("merge"), source["doc_id"] == placed["node"])  # grows with the corpus: never broadcast
+        source.join(placed.hint("merge"), source["row"] == placed["node"])  # grows with the corpus: never broadcast
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "block", "set_key", "text")
+        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "block", "text")
         .repartition("cluster", "low", "high")
         .sortWithinPartitions("cluster", "low", "high")
     )
     links = cells.mapInPandas(_linker(width, percent), "u bigint, v bigint")
-    groups = connected_components(spark, links)
-
-    named = nodes.join(groups.select("node", "component"), "node", "left")
-    named = named.select("set_key", F.coalesce("component", "node").alias("component_id"))
-    found = signed.drop("bands").join(named, "set_key", "left")
-    return found.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"),
+    linked = connected_components(spark, links).select("node", "component").join(nodes.select("node", "least_id"), "node")
+    firsts = linked.groupBy("component").agg(_least("least_id", "node").alias("first"))
+    groups = linked.select("node", "component").join(firsts, "component").select("node", "first")
+
+    alone = F.struct(F.col("least_id").isNull().alias("unnamed"), F.col("least_id").alias("doc_id"), F.col("node").alias("row"))
+    named = nodes.join(groups, "node", "left").select("set_key", F.coalesce("first", alone).alias("first"))
+    return (
+        signed.drop("bands")
+        .join(named, "set_key")
+        .select("row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
     )
 
 
+def near_duplicate_groups(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
+) -> DataFrame:
+    """One row per document with the group that its text belongs to.
+
+    Columns ``doc_id``, ``n_shingles`` (size of the text's set of
+    ``width``-word shingles), ``component_id`` (the least id that similar texts
+    connect it to, its own included; null if none of them has one) and ``kept``
+    (true for one row of each group, one with that id).  A text with fewer words
+    is one shingle.  A null, empty or blank text has none and is grouped only
+    with others of its id.  Every row comes back, and ids play no part in
+    finding groups: different texts with one id, or without, are different
+    documents.
+    """
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    return _group_rows(_stage(source, "documents"), width, percent).drop("row")
+
+
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that are near-duplicates of one with a lesser id.
+    """``docs`` without the rows that are near-duplicates of one that stays.
 
-    One document of each group stays, and every document that has no
-    near-duplicate.  Of several rows with the same id, one stays.
+    One row of each group stays, of those with the least id, and every row that
+    has no near-duplicate, whatever its id.
     """
-    groups = _stage(near_duplicate_groups(docs, doc_id, text), "groups")
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    left = docs.join(dropped.hint("merge"), F.col(doc_id).cast("bigint").eqNullSafe(F.col("_dropped")), "left_anti")
-    repeated = groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated"))
-    if repeated.isEmpty():
-        return left
-    mark = free_name(docs, "_repeated")
-    marked = left.join(repeated.withColumnRenamed("_repeated", mark), F.col(doc_id).cast("bigint") == F.col(mark), "left")
-    once = marked.where(F.col(mark).isNotNull()).dropDuplicates([mark])
-    return marked.where(F.col(mark).isNull()).unionByName(once).drop(mark)
+    row = free_name(docs, "_row")
+    numbered = _stage(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    source = numbered.select(F.col(row).alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    dropped = _group_rows(source, SHINGLE_WORDS, MIN_PERCENT).where(~F.col("kept")).select(F.col("row").alias(row))
+    return numbered.join(dropped.hint("merge"), row, "left_anti").select(docs.columns)
