@@ -1,6 +1,7 @@
 """Benchmark decontamination: find benchmark items inside longer texts.
 
-A text is read in windows of as many words as an item has.  Windows and items
+A text is read in windows of as many words as an item has; a text with fewer
+words is one window, so an item that lacks its end is found too.  Windows and items
 get 64-bit SimHash fingerprints of their word shingles.  The items'
 fingerprints are indexed by block: two fingerprints that differ in at most
 ``RADIUS`` bits differ in few bits of at least one block, so looking up each
@@ -67,20 +68,20 @@ class ItemIndex:
 
     def search(self, shingles: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Item, first word and similarity of the best matching window for each item found."""
-        starts = len(shingles) - self.n_shingles + 1
-        if starts <= 0:
+        size = min(self.n_shingles, len(shingles))
+        if size < self.n_shingles * MIN_SIMILARITY - 1e-9:
             return
         total = np.concatenate([[0], np.cumsum(hits)])
-        # With k known shingles of n, a window is at most k / (2n - k) like any item.
-        known = total[self.n_shingles :] - total[:starts]
-        at = np.flatnonzero(known * (1 + MIN_SIMILARITY) >= 2 * self.n_shingles * MIN_SIMILARITY - 1e-9)
+        # With k known shingles of m, a window is at most k / (m + n - k) like any item of n.
+        known = total[size:] - total[:-size]
+        at = np.flatnonzero(known * (1 + MIN_SIMILARITY) >= (size + self.n_shingles) * MIN_SIMILARITY - 1e-9)
         if not len(at):
             return
         # Fingerprint each stretch of neighbouring windows by itself.
         prints = np.empty(len(at), dtype="<u8")
         cuts = np.flatnonzero(np.diff(at) > 1) + 1
         for first, last in zip([0, *cuts], [*cuts, len(at)]):
-            prints[first:last] = fingerprints(shingles[at[first] : at[last - 1] + self.n_shingles], self.n_shingles)
+            prints[first:last] = fingerprints(shingles[at[first] : at[last - 1] + size], size)
         blocks = prints.view(np.uint8).reshape(-1, BLOCKS)
         listed = np.logical_or.reduce([self.near[b][blocks[:, b]] for b in range(BLOCKS)])
         windows, items = np.nonzero(listed)
@@ -91,7 +92,7 @@ class ItemIndex:
             if best.get(i, (0, 0.0))[1] == 1.0:
                 continue
             start = at[w]
-            likeness = weighted_similarity(shingles[start : start + self.n_shingles], self.items[i][1])
+            likeness = weighted_similarity(shingles[start : start + size], self.items[i][1])
             if likeness >= MIN_SIMILARITY and likeness > best.get(i, (0, 0.0))[1]:
                 best[i] = int(start), likeness
         for i, (start, likeness) in best.items():
@@ -139,7 +140,7 @@ def find_items(text: str | None, indexes: list[tuple[int, KnownShingles, list[It
         if hits.any():
             for index in same:
                 for item_id, start, likeness in index.search(shingles, hits):
-                    found.append({"item_id": item_id, "first_word": start, "n_words": index.n_words, "similarity": likeness})
+                    found.append({"item_id": item_id, "first_word": start, "n_words": min(index.n_words, len(words)), "similarity": likeness})
     return sorted(found, key=lambda m: (m["first_word"], m["item_id"]))
 
 
