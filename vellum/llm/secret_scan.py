@@ -3,7 +3,8 @@
 Assignments, access keys and long hex strings are reported where their patterns
 match.  Encoded candidates are reported only if their structure holds up: a
 signed token must have a JSON header that names its algorithm, and a base64 or
-hex block must decode to a private key whose nested lengths add up.
+hex block must decode to a private key whose nested lengths add up.  A key ends
+where its own lengths say, whatever text follows it.
 """
 
 from __future__ import annotations
@@ -30,7 +31,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{10,})\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]{16,}")
 # DER sequences start with M in base64, OpenSSH key files with b3BlbnNzaC1rZXkt.
-ENCODED_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+KEY_START = re.compile(r"(?<![A-Za-z0-9+/])(?:M|b3BlbnNzaC1rZXkt)(?=[A-Za-z0-9+/]{30})")
+KEY_LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+PADDING = re.compile("={0,2}")
+HEX_KEY_START = re.compile(r"(?<![0-9a-f])30(?=[0-9A-Fa-f]{30})")
 OPENSSH = b"openssh-key-v1\0"
 
 REDACTED = "[REDACTED]"
@@ -58,6 +62,25 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
     return items
 
 
+def key_size(data: bytes) -> int:
+    """How many bytes the key at the start of ``data`` takes by its own lengths; 0 if it can't be one."""
+    if data.startswith(OPENSSH):
+        at, keys, fields = len(OPENSSH), 0, 0
+        while at + 4 <= len(data) and fields < 4 + keys:  # three settings, the public keys, the private part
+            at += 4 + int.from_bytes(data[at : at + 4])
+            fields += 1
+            if fields == 3:
+                keys = int.from_bytes(data[at : at + 4])
+                at += 4
+        return at
+    if len(data) < 2 or data[0] != 0x30:
+        return 0
+    size = data[1] & 0x7F if data[1] & 0x80 else 0
+    if size > 4 or data[1] == 0x80:
+        return 0
+    return 2 + size + (int.from_bytes(data[2 : 2 + size]) if size else data[1])
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether ``data`` is a private key: PKCS#1, PKCS#8, SEC 1 or OpenSSH."""
     if data.startswith(OPENSSH):
@@ -95,6 +118,45 @@ def _names_algorithm(header: str) -> bool:
     return isinstance(fields, dict) and isinstance(fields.get("alg"), str)
 
 
+def find_encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key written in base64, on one line or several."""
+    end = 0
+    for m in KEY_START.finditer(text):
+        start = m.start()
+        size = key_size(_decoded(text[start : start + 8])) if m[0] == "M" else len(text)
+        if start < end or not size:
+            continue
+        # A line break takes two characters at most, and a line has one at least.
+        lines = KEY_LINES.match(text, start, min(len(text), start + 4 * size + 8))
+        digits = re.sub(r"[^A-Za-z0-9+/]", "", lines[0])
+        data = _decoded(digits[: len(digits) - (len(digits) % 4 == 1)])  # one digit over holds no byte
+        size = min(key_size(data), len(data))
+        if not is_private_key(data[:size]):
+            continue
+        left = -(-size * 4 // 3)
+        for line in re.finditer(r"[A-Za-z0-9+/]+", lines[0]):
+            if left <= len(line[0]):
+                end = start + line.start() + left
+                break
+            left -= len(line[0])
+        end = PADDING.match(text, end).end()
+        yield start, end
+
+
+def find_hex_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key written in hex digits of either case."""
+    end = 0
+    for m in HEX_KEY_START.finditer(text):
+        start = m.start()
+        size = key_size(bytes.fromhex(text[start : start + 12]))
+        digits = text[start : start + 2 * size]
+        if start < end or not size or len(digits) < 2 * size or not re.fullmatch("[0-9A-Fa-f]+", digits):
+            continue
+        if is_private_key(bytes.fromhex(digits)):
+            end = start + 2 * size
+            yield start, end
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """Secrets in a whole text as (kind, start, end), in code points, end exclusive."""
     if not text:
@@ -104,13 +166,10 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
-    for m in HEX.finditer(text):
-        found.append(("hex", *m.span()))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            found.append(("private_key", *m.span()))
+    found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if "." in text:
         found += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if _names_algorithm(m[1])]
-    found += [("private_key", *m.span()) for m in ENCODED_KEY.finditer(text) if is_private_key(_decoded(m[0]))]
+    found += [("private_key", *span) for find in (find_hex_keys, find_encoded_keys) for span in find(text)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
