@@ -17,19 +17,16 @@ of a key to one task.  One key (or a block of exact copies) may hold a large
 share of a big table, and adaptive execution cannot split a window group.
 
 Instead, keys are counted first, which reads and shuffles the key columns alone.
-Only rows of repeated keys, a small part of a healthy input, are then compared,
-with ``min(struct(order..., row_id))`` grouped by key.  Both aggregates are
-computed partially on the map side, so a hot key costs one row per map task in
-the shuffle.  The rows are then joined to the first ``row_id`` of the repeated
-keys; adaptive execution broadcasts that side where its measured size is small,
-and splits a skewed join partition on the row side where it isn't.  Rows with a
-blank first required column never need a rank (their reason does not depend on
-it), so they are left out of the aggregates and given a salt that spreads them
-over the cluster instead of piling into one join partition per blank value.
-
-``row_id`` breaks ties among identical rows.  It must be stable when a task is
-retried: by default it is ``monotonically_increasing_id()`` taken right on the
-input, which is stable for a file scan (same splits, same row order).
+Rows whose key comes once need nothing more.  Those of repeated keys, a small
+part of a healthy input, are grouped into distinct rows with their counts, and
+``min(struct(order...))`` gives the first of each key; both aggregates are
+computed partially on the map side, so a block of copies costs one row per map
+task in the shuffle.  The first row is clean once, and all else are duplicates.
+
+Verdicts thus follow from the values of the rows and how often they come.  They
+don't depend on how the input is split, so any DataFrame may be given: a file
+scan, a shuffled table or a join.  The input is read three times; give a written
+table where reading it is costly.
 """
 
 from __future__ import annotations
@@ -40,16 +37,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.columns import is_blank, iso_date
+from vellum.operators.ranks import repeat_rows, split_by_key
 from vellum.schema import EXPORT_COLUMNS, KEY_COLUMNS, REQUIRED_COLUMNS
 
 ISSUE = "dq_issue"
 DUPLICATE_LABEL = "duplicate_drawing_revision"
 
-_RID = "_vellum_row_id"
-_FIRST = "_vellum_first_id"
-_SALT = "_vellum_salt"
-_KEY = "_vellum_key"
-_SALT_BUCKETS = 4096
+_FIRST = "_vellum_first"
+_VERDICTS = "_vellum_verdicts"
+_TIMES = "_vellum_times"
 
 
 def default_order(df: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -79,50 +75,38 @@ def flag_rows(
     order_by: Sequence[str] | None = None,
     duplicate_label: str = DUPLICATE_LABEL,
     prefer_valid: bool = False,
-    row_id: str | None = None,
     issue_col: str = ISSUE,
 ) -> DataFrame:
     """Add ``issue_col`` with each row's verdict; every input row is kept once.
 
     ``order_by`` orders rows inside a key group (ascending, NULL first); by
-    default :func:`default_order`.  With ``prefer_valid`` rows without a missing
-    field rank before flagged ones.
+    default :func:`default_order`.  Rows that it leaves tied are ordered by the
+    other columns.  With ``prefer_valid`` rows without a missing field rank
+    before flagged ones.
     """
-    for reserved in (issue_col, _RID, _FIRST, _SALT):
+    for reserved in (issue_col, _FIRST, _VERDICTS, _TIMES):
         if reserved in df.columns:
             raise ValueError(f"input already has a column named {reserved!r}")
     keys = list(keys)
     order = list(order_by) if order_by is not None else default_order(df, keys)
-    original = df.columns
+    order += [c for c in df.columns if c not in order]
+    rows = df.withColumn(issue_col, missing_issue(required))
 
-    rid_col = F.col(row_id) if row_id else F.monotonically_increasing_id()
-    rows = df.withColumn(_RID, rid_col).withColumn(issue_col, missing_issue(required))
-
-    # Rows whose first required column is a key and is blank are flagged whatever
-    # their rank: they take no part in ranking and are spread by a salt.
+    # A blank first required column decides the verdict, whatever the rank.
     unranked = is_blank(required[0]) if required and required[0] in keys else F.lit(False)
-    ranked = rows.where(~unranked)
-
-    rank_first = [F.col(issue_col).isNotNull()] if prefer_valid else []
-    sort_struct = F.struct(*rank_first, *[F.col(c) for c in order], F.col(_RID).alias("rid"))
-    names = [f"{_KEY}{i}" for i in range(len(keys))]
-    named = [F.col(k).alias(n) for k, n in zip(keys, names)]
-    same_key = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
-    repeated = ranked.groupBy(*named).count().where("count > 1").select(*names)
-    firsts = ranked.join(repeated, same_key, "left_semi").groupBy(*named).agg(F.min(sort_struct)["rid"].alias(_FIRST))
-
-    salted = rows.withColumn(
-        _SALT,
-        F.when(unranked, F.pmod(F.xxhash64(F.col(_RID)), F.lit(_SALT_BUCKETS)) + 1).otherwise(F.lit(0)),
-    )
-    firsts = firsts.withColumn(f"{_KEY}_salt", F.lit(0))
-    joined = salted.join(firsts, same_key + [F.col(_SALT) == F.col(f"{_KEY}_salt")], "left")
-
-    verdict = F.coalesce(
-        F.col(issue_col),
-        F.when(F.col(_RID) != F.col(_FIRST), F.lit(duplicate_label)),
-    )
-    return joined.select(*original, verdict.alias(issue_col))
+    groups = split_by_key(rows, keys, left_out=unranked)
+
+    place = F.struct(*([F.col(issue_col).isNotNull().alias("flagged")] if prefer_valid else []), *[F.col(c) for c in order])
+    named = [F.col(k).alias(f"_vellum_k{i}") for i, k in enumerate(keys)]
+    firsts = groups.repeated.groupBy(*named).agg(F.min(place).alias(_FIRST))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_vellum_k{i}")) for i, k in enumerate(keys)]
+
+    n, issue = F.col(groups.count), F.col(issue_col)
+    verdict = lambda times, reason: F.struct(times.cast("bigint").alias(_TIMES), reason.alias(issue_col))
+    copy = F.coalesce(issue, F.lit(duplicate_label))
+    verdicts = F.when(place.eqNullSafe(F.col(_FIRST)), F.array(verdict(F.lit(1), issue), verdict(n - 1, copy))).otherwise(F.array(verdict(n, copy)))
+    judged = groups.repeated.join(firsts, same_key).withColumn(_VERDICTS, verdicts)
+    return groups.single.unionByName(repeat_rows(judged.select(*df.columns, F.inline(_VERDICTS)), _TIMES))
 
 
 def clean_rows(flagged: DataFrame, issue_col: str = ISSUE) -> DataFrame:
