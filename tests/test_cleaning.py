@@ -108,16 +108,3 @@ def test_register_merges_spellings_of_a_revision(spark):
         ("D1", "A", 4, "Approved", dt.date(2025, 2, 3), 2),
         ("D1", None, None, None, None, 1),
     }
-
-
-def test_compaction_puts_back_what_a_stop_left_aside(spark, tmp_path):
-    path = str(tmp_path / "published")
-    rows = spark.range(40).selectExpr("id", "2025 AS issued_year", "int(id % 2) + 1 AS issued_month")
-    publication.write_curated(rows, path)
-    # As a stop between the two renames leaves it.
-    month = tmp_path / "published" / "issued_year=2025" / "issued_month=1"
-    month.rename(month.with_name(".replaced-0a1b2c3d.issued_month=1"))
-    assert publication.read_curated(spark, path).count() == 20
-    publication.compact_partitions(spark, path)
-    assert publication.read_curated(spark, path).count() == 40
-    assert {r.files for r in publication.partition_file_counts(spark, path).collect()} == {1}

@@ -24,6 +24,7 @@ from vellum.schema import CHANGE_VALUE_COLUMNS, KEY_COLUMNS
 
 LAST_CHANGE_ID = "last_change_id"
 LAST_CHANGED_AT = "last_changed_at"
+DELETED = "deleted"
 
 # Idle minutes that a working session outlasts; changes exactly this far apart are in one session.
 SESSION_GAP_MINUTES = 30
@@ -51,37 +52,29 @@ def apply_changes(current: DataFrame, winners: DataFrame, keys: Sequence[str] =
 
     A winner applies only when it happened after the change already applied to
     the row (kept in ``last_changed_at`` and ``last_change_id``), so applying
-    the same or an older feed again changes nothing.  A newer 'D' removes the
-    row; a newer 'U' sets the five value columns, NULLs included.  Rows with
-    no newer change keep their values.  Changes for absent keys add nothing.
+    the same or an older feed again changes nothing.  A newer 'U' sets the five
+    value columns, NULLs included.  A newer 'D' removes the row; where ``current``
+    has the column ``deleted``, the row stays as it was and is marked there, so
+    that a still newer 'U' that arrives later brings it back.  Rows with no newer
+    change keep their values.  Changes for absent keys add nothing.
     """
     keys = list(keys)
     cur = current
-    if LAST_CHANGE_ID not in cur.columns:
-        cur = cur.withColumn(LAST_CHANGE_ID, F.lit(None).cast("bigint"))
-    if LAST_CHANGED_AT not in cur.columns:
-        cur = cur.withColumn(LAST_CHANGED_AT, F.lit(None).cast("timestamp"))
-    w = winners.select(
-        *keys,
-        F.col("op").alias("_op"),
-        F.col("changed_at").alias("_at"),
-        F.col("change_id").alias("_id"),
-        *[F.col(c).alias(f"_v_{c}") for c in CHANGE_VALUE_COLUMNS],
-    )
-    joined = cur.join(w, keys, "left")
-    newer = is_newer_change(F.col("_at"), F.col("_id"), F.col(LAST_CHANGED_AT), F.col(LAST_CHANGE_ID))
-    kept = joined.where(~(newer & (F.col("_op") == F.lit("D"))))
-    out = []
-    for c in cur.columns:
-        if c in CHANGE_VALUE_COLUMNS:
-            out.append(F.when(newer, F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == LAST_CHANGE_ID:
-            out.append(F.when(newer, F.col("_id")).otherwise(F.col(c)).alias(c))
-        elif c == LAST_CHANGED_AT:
-            out.append(F.when(newer, F.col("_at")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return kept.select(*out)
+    for name, kind in ((LAST_CHANGE_ID, "bigint"), (LAST_CHANGED_AT, "timestamp")):
+        if name not in cur.columns:
+            cur = cur.withColumn(name, F.lit(None).cast(kind))
+    w = winners.select(*keys, F.struct("op", "changed_at", "change_id", *CHANGE_VALUE_COLUMNS).alias("_w"))
+    newer = is_newer_change(F.col("_w.changed_at"), F.col("_w.change_id"), F.col(LAST_CHANGED_AT), F.col(LAST_CHANGE_ID))
+    joined = cur.join(w, keys, "left").withColumn("_newer", newer)
+    removed = F.coalesce(F.col("_w.op") == F.lit("D"), F.lit(False))
+    values = {c: F.when(F.col("_newer") & ~removed, F.col(f"_w.{c}")).otherwise(F.col(c)) for c in CHANGE_VALUE_COLUMNS}
+    values[LAST_CHANGE_ID] = F.when(F.col("_newer"), F.col("_w.change_id")).otherwise(F.col(LAST_CHANGE_ID))
+    values[LAST_CHANGED_AT] = F.when(F.col("_newer"), F.col("_w.changed_at")).otherwise(F.col(LAST_CHANGED_AT))
+    if DELETED in cur.columns:
+        values[DELETED] = F.when(F.col("_newer"), removed).otherwise(F.col(DELETED))
+    else:
+        joined = joined.where(~(F.col("_newer") & removed))
+    return joined.select(*[values[c].alias(c) if c in values else F.col(c) for c in cur.columns])
 
 
 def unmatched_changes(changes: DataFrame, current: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> DataFrame:

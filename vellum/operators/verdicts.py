@@ -98,7 +98,8 @@ def flag_rows(
 
     place = F.struct(*([F.col(issue_col).isNotNull().alias("flagged")] if prefer_valid else []), *[F.col(c) for c in order])
     named = [F.col(k).alias(f"_vellum_k{i}") for i, k in enumerate(keys)]
-    firsts = groups.repeated.groupBy(*named).agg(F.min(place).alias(_FIRST))
+    # The count keeps the grouping in this branch too, so that both branches share its shuffle.
+    firsts = groups.repeated.groupBy(*named).agg(F.min(place).alias(_FIRST), F.sum(groups.count).alias("_vellum_rows")).where("_vellum_rows > 1")
     same_key = [F.col(k).eqNullSafe(F.col(f"_vellum_k{i}")) for i, k in enumerate(keys)]
 
     n, issue = F.col(groups.count), F.col(issue_col)

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vellum.operators import changes as C
+from vellum.operators.metrics import EmptyInputError, QualityGateError
 from vellum.plans.cleaning import PUBLISHED_ROWS_SQL, _config, _raw
-from vellum.plans.curation import CurationConfig, run_curation, stage_rows
-from vellum.schema import CHANGE_VALUE_COLUMNS, DATE_PART_COLUMNS, EXPORT_COLUMNS, KEY_COLUMNS
-from vellum.session import hadoop_fs
+from vellum.plans.curation import CurationConfig, drop_path, run_curation, stage_rows
+from vellum.schema import CHANGE_VALUE_COLUMNS, EXPORT_COLUMNS, KEY_COLUMNS
 from vellum.sources import catalog, publication, tables
 from vellum.streaming.batches import path_exists
 
@@ -33,34 +33,13 @@ MERGED_COLUMNS = EXPORT_COLUMNS + [C.LAST_CHANGE_ID]
 @dataclass(frozen=True)
 class MergeResult:
     rewritten_partitions: int
-    removed_partitions: int
     rejects_path: str
 
 
-def _partition_filter(partition_by: Sequence[str], values: Sequence[tuple]):
-    cond = F.lit(False)
-    for vals in values:
-        part = F.lit(True)
-        for c, v in zip(partition_by, vals):
-            part = part & F.col(c).eqNullSafe(F.lit(v).cast("int"))
-        cond = cond | part
-    return cond
-
-
-def read_merged_publication(spark: SparkSession, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> DataFrame:
-    """Read a publication whose partitions may or may not carry the merge columns yet.
-
-    The schema is given explicitly, so partitions written before any merge read
-    NULL for ``last_change_id`` and ``last_changed_at``.
-    """
-    found = publication.read_curated(spark, path, partition_by).schema
-    data = [f for f in found.fields if f.name not in partition_by and f.name not in (C.LAST_CHANGE_ID, C.LAST_CHANGED_AT)]
-    schema = T.StructType(
-        data
-        + [T.StructField(C.LAST_CHANGE_ID, T.LongType(), True), T.StructField(C.LAST_CHANGED_AT, T.TimestampType(), True)]
-        + [T.StructField(c, T.IntegerType(), True) for c in partition_by]
-    )
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+def read_merged_publication(spark: SparkSession, path: str) -> DataFrame:
+    """The publication with the merge columns, which are NULL where no merge has touched a row yet."""
+    rows = publication.read_curated(spark, path)
+    return rows if C.LAST_CHANGE_ID in rows.columns else rows.withColumn(C.LAST_CHANGE_ID, F.lit(None).cast("bigint"))
 
 
 def merge_into_publication(
@@ -73,47 +52,30 @@ def merge_into_publication(
 ) -> MergeResult:
     """Merge deduplicated ``changes`` into the publication of ``config``, rewriting only affected partitions.
 
-    The affected partitions (those holding a key with a change) are listed on
-    the driver: at most one entry per publication partition.  Their merged rows
-    are written once to a staging folder in the shared work area, which cuts the
-    lineage back to the publication being replaced, and then swapped in with a
-    dynamic partition overwrite.  Partitions that the merge empties are removed.
+    The winning change of each revision is worked out and written once.  All
+    partitions that hold a changed revision are replaced in one step; those that
+    the merge empties vanish with it.
 
     Changes that name no revision go to ``rejects_path``.  Keys that a merge
     removes are added to ``removed_path``, so that a later merge doesn't take
     their changes for those of unknown revisions.
     """
     keys = list(keys)
-    partition_by = list(config.partition_by)
-    current = read_merged_publication(spark, config.publication_path, partition_by)
-    winners = C.latest_changes(changes, keys)
-
-    known = current.select(*keys)
-    if path_exists(spark, removed_path):
-        known = known.unionByName(spark.read.parquet(removed_path).select(*keys))
-    C.unmatched_changes(changes, known, keys).write.mode("overwrite").parquet(rejects_path)
-    # Before the rows go: a merge that stops in between finds them again.
-    winners.where("op = 'D'").select(*keys, "change_id").join(current.select(*keys), keys, "left_semi").write.mode("append").parquet(removed_path)
-
-    affected = [
-        tuple(r) for r in current.join(winners.select(*keys), keys, "left_semi").select(*partition_by).distinct().collect()
-    ]
-    if not affected:
-        return MergeResult(0, 0, rejects_path)
-    rows = current.where(_partition_filter(partition_by, affected))
-    merged = C.apply_changes(rows, winners, keys)
-    staged, staging_path = stage_rows(spark, merged, "merge")
+    winners, winners_path = stage_rows(spark, C.latest_changes(changes, keys), "winners")
     try:
-        present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
-        emptied = [p for p in affected if p not in present]
-        publication.remove_partitions(spark, config.publication_path, partition_by, emptied)
-        publication.overwrite_partitions(staged, config.publication_path, partition_by)
+        published = publication.read_curated(spark, config.publication_path, config.partition_by).select(*keys)
+        known = published
+        if path_exists(spark, removed_path):
+            known = known.unionByName(spark.read.parquet(removed_path).select(*keys))
+        C.unmatched_changes(changes, known, keys).write.mode("overwrite").parquet(rejects_path)
+        # Before the rows go: a merge that stops in between finds them again.
+        winners.where("op = 'D'").select(*keys, "change_id").join(published, keys, "left_semi").write.mode("append").parquet(removed_path)
+        rewritten = publication.update_rows(spark, config.publication_path, winners, keys, lambda rows: C.apply_changes(rows, winners, keys), config.partition_by)
     finally:
-        fs, jpath = hadoop_fs(spark, staging_path)
-        fs.delete(jpath, True)
-    if config.register:
-        catalog.sync_partitions(spark, config.database, config.table)
-    return MergeResult(len(affected), len(emptied), rejects_path)
+        drop_path(spark, winners_path)
+    if config.register and rewritten:
+        catalog.sync_partitions(spark, config.database, config.table, config.publication_path, config.partition_by)
+    return MergeResult(rewritten, rejects_path)
 
 
 def dedupe_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,13 +84,20 @@ def dedupe_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_revision_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish, merge the change feed into the publication in place, and return the merged rows."""
+    """Publish, merge the change feed into the publication in place, and return the merged rows.
+
+    If the cleaning run publishes nothing, there is nothing to merge into and no row comes back.
+    """
     config = _config(spark, "upsert", table="revisions_merged")
-    run_curation(spark, _raw(spark, folder), config)
+    try:
+        run_curation(spark, _raw(spark, folder), config)
+    except (QualityGateError, EmptyInputError) as err:
+        log.warning("run did not publish: %s", err)
+        return spark.createDataFrame([], T.StructType([*[T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS], T.StructField(C.LAST_CHANGE_ID, T.LongType())]))
     feed = C.dedupe_changes(tables.revision_updates(spark, folder))
     root = config.publication_path.rsplit("/", 1)[0]
     result = merge_into_publication(spark, config, feed, f"{root}/rejects", f"{root}/removed")
-    log.info("merge rewrote %d partitions, removed %d", result.rewritten_partitions, result.removed_partitions)
+    log.info("merge rewrote %d partitions", result.rewritten_partitions)
     return read_merged_publication(spark, config.publication_path).select(*MERGED_COLUMNS)
 
 

@@ -205,7 +205,7 @@ def register_curated_drawings(spark: SparkSession, folder: str) -> DataFrame:
     """Publish, register the table (twice, to show it is idempotent) and list its partitions with row counts."""
     config = _config(spark, "register", database="drawings", table="revisions_registered")
     result = run_curation(spark, _raw(spark, folder), config)
-    catalog.register_table(spark, config.database, config.table, config.publication_path, RAW_SCHEMA)
+    catalog.register_table(spark, config.database, config.table, config.publication_path)
     log.info("registered %s", result.table)
     return catalog.partition_row_counts(spark, config.database, config.table)
 

@@ -13,7 +13,7 @@ Order of side effects
 6. Fail with the metrics when the bad rate is above the threshold; the
    previous publication stays as it was.
 7. Refuse an empty input: overwriting would delete the publication.
-8. Replace the whole publication with the clean rows, month-partitioned.
+8. Replace the whole publication with the clean rows, month-partitioned, in one step.
 9. Register the table over the publication and sync its partition list.
 """
 
@@ -109,7 +109,7 @@ def stage_rows(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame
     return spark.read.schema(df.schema).parquet(path), path
 
 
-def _drop_path(spark: SparkSession, path: str) -> None:
+def drop_path(spark: SparkSession, path: str) -> None:
     fs, jpath = hadoop_fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
@@ -144,12 +144,10 @@ def run_curation(spark: SparkSession, raw: DataFrame, config: CurationConfig, no
 
         table = None
         if config.register:
-            table = catalog.register_table(
-                spark, config.database, config.table, config.publication_path, raw.schema, config.partition_by
-            )
+            table = catalog.register_table(spark, config.database, config.table, config.publication_path, config.partition_by)
         return RunResult(metrics=metrics, alert=alert, published=True, table=table, preview=rows)
     finally:
-        _drop_path(spark, staging_path)
+        drop_path(spark, staging_path)
 
 
 def curate_or_keep(spark: SparkSession, raw: DataFrame, config: CurationConfig, notify: Notify | None = None) -> DataFrame:
@@ -183,13 +181,6 @@ def republish(spark: SparkSession, raw: DataFrame, config: CurationConfig, month
         chosen = cond if chosen is None else chosen | cond
     clean = add_date_parts(flagged.where(F.col(ISSUE).isNull()).drop(ISSUE), config.date_col)
     fresh = clean.where(chosen) if chosen is not None else clean.limit(0)
-    staged, staging_path = stage_flagged(spark, fresh.withColumn(ISSUE, F.lit(None).cast("string")))
-    try:
-        rows = staged.drop(_CLASS, ISSUE)
-        present = {(r[0], r[1]) for r in rows.select(y, m).distinct().collect()}
-        publication.remove_partitions(spark, config.publication_path, config.partition_by, [ym for ym in months if ym not in present])
-        publication.overwrite_partitions(rows, config.publication_path, config.partition_by)
-    finally:
-        _drop_path(spark, staging_path)
+    publication.replace_partitions(fresh, config.publication_path, months, config.partition_by)
     if config.register:
-        catalog.sync_partitions(spark, config.database, config.table)
+        catalog.sync_partitions(spark, config.database, config.table, config.publication_path, config.partition_by)

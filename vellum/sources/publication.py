@@ -1,133 +1,250 @@
-"""The published (curated) dataset: month-partitioned Parquet.
+"""The published (curated) dataset: month-partitioned Parquet that changes in one step.
 
-Writes use a ``rebalance`` hint on the partition columns: adaptive execution
-cuts the data into advisory-size tasks, so each month gets few, large files and
-a hot month is split over several tasks instead of one.
+Under the publication's folder lie
+
+* ``write=<id>/issued_year=.../issued_month=...``: what one write produced;
+* ``_versions/<number>.json``: for each version, the partition folders that make
+  it up and the schema.  The greatest number is the current version.
+
+Every change (a new publication, replaced months, a compaction, a merge) writes
+its rows into a folder of its own and then adds one version file by a rename.
+Until then readers get all old rows, afterwards all new ones, and a job stopped
+on the way leaves nothing but an unused folder.  As no file is overwritten or
+deleted, readers of the version before finish undisturbed, and a job can read the
+rows that it replaces.  ``unused_folders`` lists what may be deleted by whoever
+keeps the storage.
+
+One job at a time may change a publication: a second one that finds the next
+version taken fails without effect.  Writes use a ``rebalance`` hint on the
+partition columns: adaptive execution cuts the data into advisory-size tasks, so
+each month gets few, large files and a hot month is split over several tasks.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vellum.schema import DATE_PART_COLUMNS
 from vellum.session import hadoop_fs
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Start of the names of folders that are being replaced; Spark skips names that start with a dot.
-_ASIDE = ".replaced-"
+_WRITE = "write"
+_VERSIONS = "_versions"
+
+
+class PublicationChangedError(RuntimeError):
+    """Another job changed the publication meanwhile; nothing was published."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """The partition folders that make up a publication, relative to its own folder, and its columns."""
+
+    number: int
+    schema: T.StructType
+    folders: tuple[str, ...]
+
+    def by_partition(self) -> dict[str, str]:
+        """Folder of each partition, by the partition's name such as ``issued_year=2025/issued_month=3``."""
+        return {f.split("/", 1)[1]: f for f in self.folders}
+
+
+# --------------------------------------------------------------------------- versions
+
+
+def current_version(spark: SparkSession, path: str) -> Version | None:
+    """The version that readers get now; None where nothing was published."""
+    fs, folder = hadoop_fs(spark, f"{path.rstrip('/')}/{_VERSIONS}")
+    if not fs.exists(folder):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith(".")]
+    return read_version(spark, path, max(numbers)) if numbers else None
+
+
+def _version_file(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}/{_VERSIONS}/{number:010d}.json"
+
+
+def read_version(spark: SparkSession, path: str, number: int) -> Version:
+    fs, file = hadoop_fs(spark, _version_file(path, number))
+    stream = fs.open(file)
+    try:
+        content = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    return Version(number, T.StructType.fromJson(content["schema"]), tuple(content["folders"]))
+
+
+def _switch(spark: SparkSession, path: str, version: Version) -> None:
+    """Make ``version`` the current one: its file is written aside and renamed, which is the one step that readers see."""
+    fs, target = hadoop_fs(spark, _version_file(path, version.number))
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
+    try:
+        out.write(json.dumps({"schema": version.schema.jsonValue(), "folders": list(version.folders)}).encode())
+    finally:
+        out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        fs.delete(draft, False)
+        raise PublicationChangedError(f"version {version.number} of {path} is taken; read the publication again and repeat")
+
+
+def _write(df: DataFrame, path: str, partition_by: Sequence[str], one_file: bool = False) -> list[str]:
+    """Write the rows into a new folder; return its partition folders relative to ``path``."""
+    spark, name = df.sparkSession, f"{_WRITE}={uuid.uuid4().hex[:12]}"
+    columns = [F.col(c) for c in partition_by]
+    dealt = df.repartition(*columns) if one_file else df.hint("rebalance", *partition_by)
+    dealt.write.partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{name}")
+    fs, root = hadoop_fs(spark, f"{path.rstrip('/')}/{name}")
+    level = [(root, name)]
+    for _ in partition_by:
+        level = [(s.getPath(), f"{at}/{s.getPath().getName()}") for p, at in level for s in fs.listStatus(p) if s.isDirectory() and "=" in s.getPath().getName()]
+    return sorted(at for _, at in level)
+
+
+def _schema(df: DataFrame, partition_by: Sequence[str], before: T.StructType | None = None) -> T.StructType:
+    """The columns of ``before`` and those that ``df`` adds, then the partition columns as int; all may be NULL."""
+    fields = {f.name: f for f in [*(before.fields if before else []), *df.schema.fields] if f.name not in partition_by}
+    parts = [T.StructField(c, T.IntegerType(), True) for c in partition_by]
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields.values()] + parts)
+
+
+# --------------------------------------------------------------------------- changes
 
 
 def write_curated(df: DataFrame, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> None:
-    """Replace the whole dataset at ``path`` with ``df``, partitioned by ``partition_by``."""
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    """Replace the whole publication at ``path`` with ``df``, partitioned by ``partition_by``."""
+    before = current_version(df.sparkSession, path)
+    folders = _write(df, path, partition_by)
+    _switch(df.sparkSession, path, Version(before.number + 1 if before else 1, _schema(df, partition_by), tuple(folders)))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> None:
-    """Replace only the partitions that ``df`` holds rows for; others stay as they are."""
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def partition_name(partition_by: Sequence[str], values: Sequence[int | None]) -> str:
+    return "/".join(f"{c}={DEFAULT_PARTITION if v is None else v}" for c, v in zip(partition_by, values))
 
 
-def read_curated(spark: SparkSession, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> DataFrame:
-    """Read a publication back, its partition columns found from the folder names as int.
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    partitions: Iterable[Sequence[int | None]] = (),
+    partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS),
+    one_file: bool = False,
+) -> None:
+    """Replace the partitions that ``df`` has rows for, and remove those in ``partitions`` that it has none for.
 
-    The default partition reads as NULL.  Filters on the partition columns prune
-    the folders that are listed and read.
+    ``df`` may be computed from the rows being replaced.  All other partitions keep their files.
     """
-    df = spark.read.option("basePath", path).parquet(path)
-    for c in partition_by:
-        df = df.withColumn(c, F.col(c).cast("int"))
-    return df
+    before = current_version(df.sparkSession, path)
+    if before is None:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    written = _write(df, path, partition_by, one_file)
+    gone = {f.split("/", 1)[1] for f in written} | {partition_name(partition_by, p) for p in partitions}
+    kept = [f for name, f in before.by_partition().items() if name not in gone]
+    _switch(df.sparkSession, path, Version(before.number + 1, _schema(df, partition_by, before.schema), tuple(kept + written)))
 
 
-def partition_dir(path: str, partition_by: Sequence[str], values: Sequence[int | None]) -> str:
-    parts = [f"{c}={DEFAULT_PARTITION if v is None else v}" for c, v in zip(partition_by, values)]
-    return "/".join([path.rstrip("/")] + parts)
+def add_rows(df: DataFrame, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> None:
+    """Add ``df`` to the partitions that its rows belong to; the driver gets the names of those partitions."""
+    months = [tuple(r) for r in df.select(*partition_by).distinct().collect()]
+    if months:
+        held = read_partitions(df.sparkSession, path, months, partition_by)
+        replace_partitions(held.unionByName(df, allowMissingColumns=True), path, partition_by=partition_by)
 
 
-def remove_partitions(spark: SparkSession, path: str, partition_by: Sequence[str], values: Iterable[Sequence[int | None]]) -> None:
-    """Delete the folders of the given partitions, where present."""
-    for vals in values:
-        fs, jpath = hadoop_fs(spark, partition_dir(path, partition_by, vals))
-        if fs.exists(jpath):
-            fs.delete(jpath, True)
+def update_rows(
+    spark: SparkSession,
+    path: str,
+    changed: DataFrame,
+    keys: Sequence[str],
+    update: Callable[[DataFrame], DataFrame],
+    partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS),
+) -> int:
+    """Pass the partitions that hold a key of ``changed`` through ``update``; return how many there are.
+
+    Only those partitions are read whole and written again.  The driver gets
+    their names, at most one for each partition of the publication.
+    """
+    keys = list(keys)
+    held = read_curated(spark, path, partition_by).join(changed.select(*keys), keys, "left_semi")
+    affected = [tuple(r) for r in held.select(*partition_by).distinct().collect()]
+    if affected:
+        replace_partitions(update(read_partitions(spark, path, affected, partition_by)), path, affected, partition_by)
+    return len(affected)
 
 
 def compact_partitions(spark: SparkSession, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> None:
-    """Rewrite the publication so that each partition is exactly one data file.
+    """Rewrite the partitions that have several data files so that each has one, in one step for all."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    many = []
+    for folder in version.folders:
+        fs, leaf = hadoop_fs(spark, f"{path.rstrip('/')}/{folder}")
+        if sum(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(leaf)) > 1:
+            many.append(folder)
+    if many:
+        replace_partitions(_read(spark, path, version, many), path, partition_by=partition_by, one_file=True)
+
 
-    The rows are written once into a sibling folder, one task per partition, and
-    each partition folder is then swapped in by renames: the old folder moves
-    aside, the new one takes its place, and the old one is deleted.  A folder
-    moved aside has a name that readers skip.  If a stop left one without its
-    successor, the next compaction puts it back first, so no rows are lost.
+def unused_folders(spark: SparkSession, path: str, keep_versions: int = 2) -> list[str]:
+    """Folders that none of the last ``keep_versions`` versions uses, left by replaced versions and stopped jobs.
+
+    The library never deletes them.  Delete them when no reader is older than
+    those versions and no job is writing.
     """
-    restore_partitions(spark, path, partition_by)
-    staging = f"{path.rstrip('/')}.compact-{uuid.uuid4().hex[:12]}"
-    current = read_curated(spark, path, partition_by)
-    (
-        current.repartition(*[F.col(c) for c in partition_by])
-        .write.mode("errorifexists")
-        .partitionBy(*partition_by)
-        .parquet(staging)
-    )
-    fs, staging_path = hadoop_fs(spark, staging)
-    _, target_root = hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    for leaf in _leaf_dirs(fs, staging_path, len(partition_by)):
-        names, p = [], leaf
-        for _ in partition_by:
-            names.append(p.getName())
-            p = p.getParent()
-        target = jvm.org.apache.hadoop.fs.Path(target_root, "/".join(reversed(names)))
-        aside = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"{_ASIDE}{uuid.uuid4().hex[:8]}.{target.getName()}")
-        if fs.exists(target):
-            fs.rename(target, aside)
-        fs.mkdirs(target.getParent())
-        fs.rename(leaf, target)
-        if fs.exists(aside):
-            fs.delete(aside, True)
-    fs.delete(staging_path, True)
-
-
-def restore_partitions(spark: SparkSession, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> None:
-    """Put back partition folders that a stopped compaction moved aside and did not replace."""
+    current = current_version(spark, path)
+    if current is None:
+        return []
+    numbers = range(max(1, current.number - keep_versions + 1), current.number + 1)
+    used = {f for n in numbers for f in read_version(spark, path, n).folders}
+    writes_in_use = {f.split("/", 1)[0] for f in used}
     fs, root = hadoop_fs(spark, path)
-    for parent in _leaf_dirs(fs, root, len(partition_by) - 1):
-        for status in fs.listStatus(parent):
-            name = status.getPath().getName()
-            if name.startswith(_ASIDE):
-                target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent, name[len(_ASIDE) :].split(".", 1)[1])
-                if not fs.exists(target):
-                    fs.rename(status.getPath(), target)
-
-
-def _leaf_dirs(fs, root, depth: int):
-    level = [root]
-    for _ in range(depth):
-        nxt = []
-        for d in level:
-            for status in fs.listStatus(d):
-                if status.isDirectory() and "=" in status.getPath().getName():
-                    nxt.append(status.getPath())
-        level = nxt
-    return level
+    writes = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith(f"{_WRITE}=")]
+    unused = [str(w.toString()) for w in writes if w.getName() not in writes_in_use]
+    earlier = {f for n in range(1, numbers.start) if fs.exists(hadoop_fs(spark, _version_file(path, n))[1]) for f in read_version(spark, path, n).folders}
+    return sorted(unused + [f"{path.rstrip('/')}/{f}" for f in earlier - used if f.split("/", 1)[0] in writes_in_use])
+
+
+# --------------------------------------------------------------------------- reading
+
+
+def _read(spark: SparkSession, path: str, version: Version, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], version.schema)
+    root = path.rstrip("/")
+    rows = spark.read.schema(version.schema).option("basePath", root).parquet(*[f"{root}/{f}" for f in folders])
+    return rows.select(*version.schema.names)
+
+
+def read_curated(spark: SparkSession, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> DataFrame:
+    """The current version, with its partition columns found from the folder names as int (NULL for the default partition).
+
+    Filters on the partition columns prune the folders that are read.
+    """
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return _read(spark, path, version, version.folders)
+
+
+def read_partitions(
+    spark: SparkSession, path: str, partitions: Iterable[Sequence[int | None]], partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)
+) -> DataFrame:
+    """The rows of the given partitions of the current version; those that it lacks give none."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    folders = version.by_partition()
+    return _read(spark, path, version, [folders[n] for n in (partition_name(partition_by, p) for p in partitions) if n in folders])
 
 
 def partition_file_counts(spark: SparkSession, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> DataFrame:

@@ -21,7 +21,8 @@ already applied to the row, so a replayed batch, a redelivered change or a late
 change with an older ``changed_at`` leaves the row as it is.  A delete keeps a
 tombstone (``deleted`` true, with the deleting change's time) so that a later
 update that happened after it still wins, and an older one does not.  Only the
-month partitions holding a changed revision are rewritten.
+month partitions holding a changed revision are rewritten, all in one step, so a
+stop leaves the state before the batch or after it.
 """
 
 from __future__ import annotations
@@ -37,15 +38,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vellum.functions.columns import utc_date
 from vellum.operators import changes as C
-from vellum.session import hadoop_fs
-from vellum.schema import CHANGE_VALUE_COLUMNS, DATE_PART_COLUMNS, EXPORT_COLUMNS, KEY_COLUMNS
+from vellum.schema import DATE_PART_COLUMNS, EXPORT_COLUMNS, KEY_COLUMNS
 from vellum.sources import publication
-from vellum.streaming.batches import BATCH, committed, write_batch
+from vellum.streaming.batches import committed, write_batch
 
 log = logging.getLogger("vellum.streaming.changes")
 
 WATERMARK_DELAY = "2 days"
-DELETED = "deleted"
 
 
 # --------------------------------------------------------------------------- daily counts
@@ -150,49 +149,11 @@ def init_state(published: DataFrame, paths: StateMergePaths, partition_by: Seque
     start = (
         published.withColumn(C.LAST_CHANGE_ID, F.lit(None).cast("long"))
         .withColumn(C.LAST_CHANGED_AT, F.lit(None).cast("timestamp"))
-        .withColumn(DELETED, F.lit(False))
+        .withColumn(C.DELETED, F.lit(False))
     )
     publication.write_curated(start, paths.state, partition_by)
 
 
-def merge_with_tombstones(current: DataFrame, winners: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> DataFrame:
-    """Apply winning changes that happened after the applied one; a newer delete leaves a tombstone."""
-    keys = list(keys)
-    w = winners.select(
-        *keys,
-        F.col("op").alias("_op"),
-        F.col("changed_at").alias("_at"),
-        F.col("change_id").alias("_id"),
-        *[F.col(c).alias(f"_v_{c}") for c in CHANGE_VALUE_COLUMNS],
-    )
-    joined = current.join(w, keys, "left")
-    newer = C.is_newer_change(F.col("_at"), F.col("_id"), F.col(C.LAST_CHANGED_AT), F.col(C.LAST_CHANGE_ID))
-    is_delete = F.col("_op") == F.lit("D")
-    out = []
-    for c in current.columns:
-        if c in CHANGE_VALUE_COLUMNS:
-            out.append(F.when(newer & ~is_delete, F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == C.LAST_CHANGE_ID:
-            out.append(F.when(newer, F.col("_id")).otherwise(F.col(c)).alias(c))
-        elif c == C.LAST_CHANGED_AT:
-            out.append(F.when(newer, F.col("_at")).otherwise(F.col(c)).alias(c))
-        elif c == DELETED:
-            out.append(F.when(newer, is_delete).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)
-
-
-def _partition_filter(partition_by: Sequence[str], values: Sequence[tuple]) -> F.Column:
-    cond = F.lit(False)
-    for vals in values:
-        part = F.lit(True)
-        for c, v in zip(partition_by, vals):
-            part = part & F.col(c).eqNullSafe(F.lit(v).cast("int"))
-        cond = cond | part
-    return cond
-
-
 def merge_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -201,27 +162,15 @@ def merge_batch(
     partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS),
     keys: Sequence[str] = tuple(KEY_COLUMNS),
 ) -> None:
-    """Merge one batch of changes into the state, rewriting only the partitions it touches."""
-    keys = list(keys)
-    partition_by = list(partition_by)
+    """Merge one batch of changes into the state; the partitions that it touches are replaced in one step."""
     changes = C.dedupe_changes(batch)
     winners = C.latest_changes(changes, keys)
     current = publication.read_curated(spark, paths.state, partition_by)
     write_batch(C.unmatched_changes(changes, current, keys), paths.rejects, batch_id)
-    # One entry per touched month partition reaches the driver.
-    affected = [tuple(r) for r in current.join(winners.select(*keys), keys, "left_semi").select(*partition_by).distinct().collect()]
-    if affected:
-        rows = current.where(_partition_filter(partition_by, affected))
-        merged = merge_with_tombstones(rows, winners, keys)
-        staged_path = f"{paths.root}/staging/{BATCH}={batch_id}"
-        merged.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        publication.overwrite_partitions(staged, paths.state, partition_by)
-        fs, jpath = hadoop_fs(spark, staged_path)
-        fs.delete(jpath, True)
-    counts = spark.createDataFrame([(len(affected),)], T.StructType([T.StructField("partitions", T.LongType())]))
+    rewritten = publication.update_rows(spark, paths.state, winners, keys, lambda rows: C.apply_changes(rows, winners, keys), partition_by)
+    counts = spark.createDataFrame([(rewritten,)], T.StructType([T.StructField("partitions", T.LongType())]))
     write_batch(counts, paths.counts, batch_id)
-    log.info("batch %d: rewrote %d partitions", batch_id, len(affected))
+    log.info("batch %d: rewrote %d partitions", batch_id, rewritten)
 
 
 def start_apply_updates_stream(
@@ -239,4 +188,4 @@ def start_apply_updates_stream(
 def read_current_state(spark: SparkSession, paths: StateMergePaths, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> DataFrame:
     """The live revisions of the state table: tombstones left out."""
     state = publication.read_curated(spark, paths.state, partition_by)
-    return state.where(~F.col(DELETED)).select(*EXPORT_COLUMNS, C.LAST_CHANGE_ID)
+    return state.where(~F.col(C.DELETED)).select(*EXPORT_COLUMNS, C.LAST_CHANGE_ID)
