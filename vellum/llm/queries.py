@@ -15,8 +15,10 @@ from vellum.llm.near_duplicates import near_duplicate_groups
 from vellum.llm.pieces import encode_pieces, load_transducer
 from vellum.llm.quality_classifier import classify_quality
 from vellum.llm.quality_rules import judge_quality
+from vellum.llm.ranked_search import search
 from vellum.llm.secret_scan import BASE_KINDS, scan_secrets
 from vellum.llm.token_shards import read_token_digests, write_token_shards
+from vellum.llm.vector_search import top_k
 from vellum.session import work_path
 from vellum.sources.tables import read_table
 
@@ -93,3 +95,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
     """All conversations' turns with recovered roles, in canonical form."""
     return format_chats(read_table(spark, folder, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth one."""
+    return top_k(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item's words best."""
+    return search(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
