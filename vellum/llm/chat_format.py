@@ -1,7 +1,7 @@
 """Chat formatting: recover who speaks, then write turns in one canonical form.
 
 A hidden Markov model has the roles as states.  It sees a part's speaker marker
-(the declared role, or a label such as ``Human:`` at the start of a line) and
+(the declared role or, where none is declared, a label such as ``Human:``) and
 features of its lines: length, a closing question mark, several lines, and
 whether it opens the conversation.  How roles follow each other and which
 features they show is counted over all turns with a known role.  The Viterbi path
@@ -29,8 +29,10 @@ ROLE_OF = {marker: role for role, markers in MARKERS.items() for marker in marke
 LABEL = re.compile(rf"^[ \t]*({'|'.join(ROLE_OF)})[ \t]*:[ \t]*", re.IGNORECASE | re.MULTILINE)
 # The chance that a marker is right.
 TRUST = 0.98
-# Turns decoded together at most; a longer conversation goes on from the role it had reached.
+# A conversation is decoded in stretches of so many turn numbers, so that a very long one spans several tasks.
+# Each stretch also sees the last turns before it, which tell how the roles were going.
 STRETCH = 4096
+LEAD = 64
 FEATURES = 40
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
@@ -82,13 +84,20 @@ def viterbi(start: np.ndarray, follows: np.ndarray, seen: np.ndarray) -> list[in
 
 
 def split_parts(text: str | None, declared: int | None) -> list[tuple[int | None, str]]:
-    """Parts of a turn's text, each with the role its marker names; labels are cut off."""
+    """Parts of a turn's text, each with the role its marker names.
+
+    A text is divided, and its labels cut off, only if no role is declared, it opens
+    with a label and each label names another role than the one before: anything
+    else may be ordinary writing with a colon, and stays whole.  A label with
+    nothing after it gives an empty part.
+    """
     text = text or ""
-    labels = list(LABEL.finditer(text))
-    parts = [(declared, text[: labels[0].start()] if labels else text)]
-    for m, after in zip(labels, [*labels[1:], None]):
-        parts.append((ROLES.index(ROLE_OF[m[1].lower()]), text[m.end() : after.start() if after else None]))
-    return [(role, part.strip("\r\n") if labels else part) for role, part in parts if part.strip() or len(parts) == 1]
+    labels = list(LABEL.finditer(text)) if declared is None else []
+    roles = [ROLES.index(ROLE_OF[m[1].lower()]) for m in labels]
+    if not labels or text[: labels[0].start()].strip() or any(a == b for a, b in zip(roles, roles[1:])):
+        return [(declared, text)]
+    ends = [*[m.start() for m in labels[1:]], len(text)]
+    return [(role, text[m.end() : end].strip("\r\n")) for role, m, end in zip(roles, labels, ends)]
 
 
 def render(role: str, text: str) -> str:
@@ -103,18 +112,17 @@ def _decoder(follows: np.ndarray, shows: np.ndarray):
 
     def decode(held: pd.DataFrame, before: int | None) -> tuple[pd.DataFrame, int | None]:
         rows, seen = [], []
-        for conv, stretch, turn, declared, text in held.itertuples(index=False):
+        for conv, stretch, turn, leads, declared, text in held.itertuples(index=False):
             declared = None if pd.isna(declared) else int(declared)
             for k, (role, part) in enumerate(split_parts(text, declared)):
                 opens = before is None and stretch == 0 and not rows
                 seen.append(shows[:, line_features(part, opens)] + (marked[role] if role is not None else 0))
-                rows.append((conv, turn, k, part))
-        if not rows:
-            return pd.DataFrame(columns=["conv", "turn", "part", "role", "text", "rendered"]), before
+                rows.append((conv, turn, k, part, leads))
         first = follows[before] if before is not None else follows[-1] if held["stretch"].iloc[0] == 0 else np.zeros(len(ROLES))
         states = viterbi(first, follows[:-1], np.array(seen))
-        out = pd.DataFrame(rows, columns=["conv", "turn", "part", "text"])
+        out = pd.DataFrame(rows, columns=["conv", "turn", "part", "text", "leads"])
         out.insert(3, "role", [ROLES[s] for s in states])
+        out = out[~out.pop("leads").astype(bool)]
         out["rendered"] = [render(role, text) for role, text in zip(out["role"], out["text"])]
         return out, states[-1]
 
@@ -147,7 +155,8 @@ def format_chats(turns: DataFrame, conv: str = "conv_id", turn: str = "turn", ro
 
     Columns ``conv_id``, ``turn``, ``part`` (0, or more where speaker labels
     divide a turn), ``role``, ``text`` and ``rendered``; a conversation's
-    training text is its ``rendered`` values in order of turn and part.  Null
+    training text is its ``rendered`` values in order of turn and part.  Every
+    turn comes back, and with a declared role its text is kept as it is.  Null
     texts count as empty.  Turns without a conversation are each decoded as a
     conversation of one turn, turns without a number stand first, and repeated
     turns stand side by side.
@@ -157,10 +166,13 @@ def format_chats(turns: DataFrame, conv: str = "conv_id", turn: str = "turn", ro
         F.col(conv).cast("bigint").alias("conv"),
         F.when(F.col(conv).isNull(), F.xxhash64(turn, role, text)).otherwise(F.floor(F.coalesce(F.col(turn), F.lit(0)) / STRETCH)).cast("bigint").alias("stretch"),
         F.col(turn).cast("bigint").alias("turn"),
+        F.lit(False).alias("leads"),
         F.try_element_at(known, F.lower(F.trim(role))).alias("declared"),
         F.col(text).alias("text"),
     )
     follows, shows = fit_roles(rows.where(F.col("conv").isNotNull()))
+    lead = rows.where(F.col("conv").isNotNull() & (F.pmod("turn", F.lit(STRETCH)) >= STRETCH - LEAD))
+    rows = rows.unionByName(lead.withColumn("stretch", F.col("stretch") + 1).withColumn("leads", F.lit(True)))
     ordered = rows.repartition("conv", "stretch").sortWithinPartitions("conv", "stretch", "turn", "declared", "text")
     decoded = ordered.mapInPandas(_decoder(follows, shows), "conv bigint, turn bigint, part int, role string, text string, rendered string")
     return decoded.withColumnRenamed("conv", "conv_id")
