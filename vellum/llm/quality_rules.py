@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from vellum.llm.columns import free_name, let, words_of
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German and Spanish, the languages that the stop-word rule can judge.
+STOP_WORD_LANGUAGES = ["en", "fr", "de", "es"]
 STOP_WORDS = """
 the of and to in a is that for it as was with on by this are be or from
 de la et le les des en un une du que qui dans pour est au
@@ -74,18 +75,18 @@ def quality_measures(text: Column) -> Column:
     return let(words_of(text), lambda words: let(lines, lambda found: as_struct(words, found)))
 
 
-def _ratios(m: Column) -> dict[str, Column]:
+def _ratios(m: Column, language: Column) -> dict[str, Column]:
     words, chars = F.greatest(m["n_words"], F.lit(1)), F.greatest(m["word_chars"], F.lit(1))
     return {
         "mean_word_length": m["word_chars"] / words,
         "symbols_per_word": m["n_symbols"] / words,
         "duplicate_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)),
         "upper_case_share": m["n_upper"] / chars,
-        "stop_word_share": m["n_stop_words"] / words,
+        "stop_word_share": F.when(language.isin(STOP_WORD_LANGUAGES), m["n_stop_words"] / words),
     }
 
 
-def judge_quality(docs: DataFrame, text: str = "text", thresholds: list[tuple] = THRESHOLDS) -> DataFrame:
+def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", thresholds: list[tuple] = THRESHOLDS) -> DataFrame:
     """``docs`` with a struct column ``quality`` (``quality_`` if that name is taken).
 
     The struct holds the counts of :func:`quality_measures`, ``base_failed``
@@ -93,17 +94,22 @@ def judge_quality(docs: DataFrame, text: str = "text", thresholds: list[tuple] =
     windows), ``failed_rules`` (names of the thresholds that the text breaks)
     and ``kept``.  Every row of ``docs`` comes back once, repeated rows and null
     or empty texts included; the latter fail for having no words.
+
+    The stop-word rule needs to know a text's language, from the column ``lang``.
+    It passes texts in languages without a list of such words, and all texts where
+    the language is null or the column is missing.
     """
+    language = F.lower(F.col(lang)) if lang in docs.columns else F.lit(None).cast("string")
 
     def judge(m: Column) -> Column:
         base_failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
-        ratios, broken = _ratios(m), []
+        ratios, broken = _ratios(m, language), []
         for rule, least, greatest in thresholds:
             outside = F.lit(False)
             if least is not None:
-                outside = outside | (ratios[rule] < least)
+                outside = outside | F.coalesce(ratios[rule] < least, F.lit(False))
             if greatest is not None:
-                outside = outside | (ratios[rule] > greatest)
+                outside = outside | F.coalesce(ratios[rule] > greatest, F.lit(False))
             broken.append(F.when(outside, F.lit(rule)))
         failed = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
         judged = m.withField("base_failed", base_failed).withField("failed_rules", failed)

@@ -25,7 +25,7 @@ from vellum.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, rule verdict and whether to keep each document."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules"]
     return judge_quality(docs).select("doc_id", *[f"quality.{f}" for f in fields])
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import base64
 import binascii
+import bisect
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,76 +31,74 @@ ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{10,})\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]{16,}")
-# DER sequences start with M in base64, OpenSSH key files with b3BlbnNzaC1rZXkt.
-KEY_START = re.compile(r"(?<![A-Za-z0-9+/])(?:M|b3BlbnNzaC1rZXkt)(?=[A-Za-z0-9+/]{30})")
-KEY_LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# DER sequences start with M in base64, OpenSSH key files with b3BlbnNzaC1rZXkt.  The n of a line break written as \\n may stand before them.
+KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M|b3BlbnNzaC1rZXkt)(?=[A-Za-z0-9+/]{30})")
+# Lines of a key: broken as such, with indentation, or by \\n within a quoted string.
+LINE = re.compile(r"[A-Za-z0-9+/]+")
+LINE_BREAK = re.compile(r"\r?\n[ \t]*(?=[A-Za-z0-9+/])|(?:\\+r)?\\+n(?=[A-Za-z0-9+/])")
 PADDING = re.compile("={0,2}")
-HEX_KEY_START = re.compile(r"(?<![0-9a-f])30(?=[0-9A-Fa-f]{30})")
+HEX_KEY_START = re.compile(r"(?<![0-9A-Fa-f])30(?=[0-9A-Fa-f]{30})[0-9A-Fa-f]+")
 OPENSSH = b"openssh-key-v1\0"
+# No form of private key has more parts.
+MAX_PARTS = 12
 
 REDACTED = "[REDACTED]"
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
 
-def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
-    """The tagged values that ``data`` is made of, or None if their lengths don't add up."""
-    items, at = [], 0
-    while at < len(data):
-        if at + 2 > len(data):
+# Gives the bytes from one place to another; a key is followed through its lengths without decoding all of it.
+Read = Callable[[int, int], bytes]
+
+
+def der_items(read: Read, at: int, end: int) -> list[tuple[int, int, int]] | None:
+    """Tag, start and end of each value between two places, or None if their lengths don't add up or they are too many."""
+    items = []
+    while at < end:
+        if at + 2 > end or len(items) == MAX_PARTS:
             return None
-        tag, length = data[at], data[at + 1]
+        tag, length = read(at, at + 2)
         at += 2
         if length & 0x80:
             size = length & 0x7F
-            if not 0 < size <= 4 or at + size > len(data):
+            if not 0 < size <= 4 or at + size > end:
                 return None
-            length = int.from_bytes(data[at : at + size])
+            length = int.from_bytes(read(at, at + size))
             at += size
-        if at + length > len(data):
+        if at + length > end:
             return None
-        items.append((tag, data[at : at + length]))
+        items.append((tag, at, at + length))
         at += length
     return items
 
 
-def key_size(data: bytes) -> int:
-    """How many bytes the key at the start of ``data`` takes by its own lengths; 0 if it can't be one."""
-    if data.startswith(OPENSSH):
-        at, keys, fields = len(OPENSSH), 0, 0
-        while at + 4 <= len(data) and fields < 4 + keys:  # three settings, the public keys, the private part
-            at += 4 + int.from_bytes(data[at : at + 4])
-            fields += 1
-            if fields == 3:
-                keys = int.from_bytes(data[at : at + 4])
+def private_key_size(read: Read, available: int) -> int:
+    """How many bytes the private key takes that starts here: PKCS#1, PKCS#8, SEC 1, DSA or OpenSSH; 0 if there is none."""
+    if read(0, min(len(OPENSSH), available)) == OPENSSH:
+        at = len(OPENSSH)
+        for field in range(5):  # cipher, key derivation and its options; then the public and the private part of one key
+            if field == 3:
                 at += 4
-        return at
-    if len(data) < 2 or data[0] != 0x30:
+            if at + 4 > available:
+                return 0
+            at += 4 + int.from_bytes(read(at, at + 4))
+        # A text that breaks off within the private part holds a part of the key.
+        return min(at, available)
+    if available < 2 or read(0, 1) != b"\x30":
         return 0
-    size = data[1] & 0x7F if data[1] & 0x80 else 0
-    if size > 4 or data[1] == 0x80:
+    length = read(1, 2)[0]
+    size = length & 0x7F if length & 0x80 else 0
+    if size > 4 or length == 0x80 or 2 + size > available:
         return 0
-    return 2 + size + (int.from_bytes(data[2 : 2 + size]) if size else data[1])
-
-
-def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is a private key: PKCS#1, PKCS#8, SEC 1 or OpenSSH."""
-    if data.startswith(OPENSSH):
-        at, fields = len(OPENSSH), 0
-        while at + 4 <= len(data) and fields < 3:  # cipher, key derivation and its options
-            at += 4 + int.from_bytes(data[at : at + 4])
-            fields += 1
-        return fields == 3 and at + 4 <= len(data)
-    outer = der_items(data)
-    if not outer or len(outer) != 1 or outer[0][0] != 0x30:
-        return False
-    parts = der_items(outer[0][1])
-    if not parts or parts[0] not in ((2, b"\0"), (2, b"\1")):
-        return False
-    tags = [tag for tag, _ in parts]
-    rsa = len(tags) >= 9 and set(tags[:9]) == {2}
-    wrapped = tags[1:3] == [0x30, 4] and bool(der_items(parts[1][1]))
-    curve = parts[0][1] == b"\1" and tags[1:2] == [4] and len(parts[1][1]) >= 16
-    return rsa or wrapped or curve
+    start = 2 + size
+    end = start + (int.from_bytes(read(2, start)) if size else length)
+    parts = der_items(read, start, end) if end <= available else None
+    if not parts or parts[0][0] != 2 or read(*parts[0][1:]) not in (b"\0", b"\1"):
+        return 0
+    tags = [tag for tag, _, _ in parts]
+    numbers = set(tags) == {2} and len(tags) in (6, 9) or set(tags[:9]) == {2} and len(tags) == 10  # DSA, RSA, RSA with more primes
+    wrapped = tags[1:3] == [0x30, 4] and bool(der_items(read, *parts[1][1:]))
+    curve = read(*parts[0][1:]) == b"\1" and tags[1:2] == [4] and parts[1][2] - parts[1][1] >= 16
+    return end if numbers or wrapped or curve else 0
 
 
 def _decoded(candidate: str) -> bytes:
@@ -118,43 +117,66 @@ def _names_algorithm(header: str) -> bool:
     return isinstance(fields, dict) and isinstance(fields.get("alg"), str)
 
 
+class KeyLines:
+    """Lines of base64 digits that follow each other in a text, read as one string of digits."""
+
+    def __init__(self, text: str, start: int):
+        self.starts, self.before, lines, total = [], [], [], 0
+        line = LINE.match(text, start)
+        while line:
+            self.starts.append(line.start())
+            self.before.append(total)
+            lines.append(line[0])
+            total, self.end = total + len(line[0]), line.end()
+            gap = LINE_BREAK.match(text, self.end)
+            line = gap and LINE.match(text, gap.end())
+        self.digits = "".join(lines)
+
+    def digit_at(self, place: int) -> int:
+        """Number of the digit at a place in the text."""
+        line = bisect.bisect_right(self.starts, place) - 1
+        return self.before[line] + place - self.starts[line]
+
+    def place_of(self, digit: int) -> int:
+        line = bisect.bisect_right(self.before, digit) - 1
+        return self.starts[line] + digit - self.before[line]
+
+    def reader(self, first: int) -> Read:
+        """Reads bytes of what starts at the digit ``first``."""
+
+        def read(start: int, end: int) -> bytes:
+            skipped = start // 3
+            digits = self.digits[first + 4 * skipped : first + 4 * -(-end // 3)]
+            return base64.b64decode(digits + "A" * (-len(digits) % 4))[start - 3 * skipped : end - 3 * skipped]
+
+        return read
+
+
 def find_encoded_keys(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each private key written in base64, on one line or several."""
-    end = 0
+    """Start and end of each private key written in base64, on one line or several.
+
+    Lines are gathered once and a candidate is checked by its lengths alone, so the time grows with the text.
+    """
+    end, lines = 0, None
     for m in KEY_START.finditer(text):
-        start = m.start()
-        size = key_size(_decoded(text[start : start + 8])) if m[0] == "M" else len(text)
-        if start < end or not size:
+        if m.start() < end:
             continue
-        # A line break takes two characters at most, and a line has one at least.
-        lines = KEY_LINES.match(text, start, min(len(text), start + 4 * size + 8))
-        digits = re.sub(r"[^A-Za-z0-9+/]", "", lines[0])
-        data = _decoded(digits[: len(digits) - (len(digits) % 4 == 1)])  # one digit over holds no byte
-        size = min(key_size(data), len(data))
-        if not is_private_key(data[:size]):
-            continue
-        left = -(-size * 4 // 3)
-        for line in re.finditer(r"[A-Za-z0-9+/]+", lines[0]):
-            if left <= len(line[0]):
-                end = start + line.start() + left
-                break
-            left -= len(line[0])
-        end = PADDING.match(text, end).end()
-        yield start, end
+        if lines is None or m.start() >= lines.end:
+            lines = KeyLines(text, m.start())
+        first = lines.digit_at(m.start())
+        size = private_key_size(lines.reader(first), (len(lines.digits) - first) * 3 // 4)
+        if size:
+            end = PADDING.match(text, lines.place_of(first + -(-size * 4 // 3) - 1) + 1).end()
+            yield m.start(), end
 
 
 def find_hex_keys(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each private key written in hex digits of either case."""
-    end = 0
     for m in HEX_KEY_START.finditer(text):
         start = m.start()
-        size = key_size(bytes.fromhex(text[start : start + 12]))
-        digits = text[start : start + 2 * size]
-        if start < end or not size or len(digits) < 2 * size or not re.fullmatch("[0-9A-Fa-f]+", digits):
-            continue
-        if is_private_key(bytes.fromhex(digits)):
-            end = start + 2 * size
-            yield start, end
+        size = private_key_size(lambda a, b: bytes.fromhex(text[start + 2 * a : start + 2 * b]), len(m[0]) // 2)
+        if size:
+            yield start, start + 2 * size
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
