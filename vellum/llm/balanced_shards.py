@@ -34,8 +34,7 @@ def number_rows(rows: DataFrame, by: str, name: str) -> DataFrame:
 
     Neighbours are kept close together.  Rows are numbered in parts, and each
     part starts where the one before it ends, so no value of ``by`` is ordered
-    in one task.  There are a fixed number of parts at most for each value of
-    ``by``, which bounds the broadcast table of starts.
+    in one task.  There are a fixed number of parts at most for each value of ``by``.
     """
     part = ["_near", "_salt"]
     rows = rows.withColumns(
@@ -48,7 +47,7 @@ def number_rows(rows: DataFrame, by: str, name: str) -> DataFrame:
     earlier = Window.partitionBy(by).orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(by, *part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
     within = F.row_number().over(Window.partitionBy(by, *part).orderBy("neighbours", "row"))
-    numbered = rows.withColumn(name, within - 1).join(F.broadcast(starts), [by, *part])
+    numbered = rows.withColumn(name, within - 1).join(starts, [by, *part])
     return numbered.withColumn(name, (F.col(name) + F.col("_start")).cast("bigint")).drop("_start", *part)
 
 
@@ -106,7 +105,7 @@ def _propagate(rows: DataFrame, quotas: list[int]) -> DataFrame:
         for (size, wanted), (whole, cuts) in deal_quotas(counts, quotas).items()
     ]
     plan = spark.createDataFrame(plan, "kind bigint, whole bigint, ends array<bigint>, shards array<int>")
-    placed = number_rows(texts, "kind", "place").join(F.broadcast(plan), "kind")
+    placed = number_rows(texts, "kind", "place").join(plan, "kind")
     placed = placed.withColumn("first", F.col("place") * F.col("size"))
 
     def shard_at(document):

@@ -8,8 +8,11 @@ fingerprints are indexed by block: two fingerprints that differ in at most
 block's near values finds every item within the radius.  Each find is then
 verified by the exact weighted similarity of the two shingle multisets.
 
-A window with too few shingles that occur in any item can't be similar enough to
-one and needs no fingerprint, which spares all work on most texts.
+Fingerprints 0.8 alike may differ in so many bits that blocks alone rule out few
+items, so two exact conditions come first.  A window needs enough shingles that
+occur in any item.  And it must hold one of the item's rarest shingles: what is 0.8
+alike can't lack all of the rarest fifth.  Only windows around those are compared
+with the item, which keeps time and memory near the size of the text.
 """
 
 from __future__ import annotations
@@ -24,12 +27,17 @@ from pyspark.sql import functions as F
 
 from vellum.llm.columns import free_name
 from vellum.llm.shingles import shingle_hashes, word_hashes
+from vellum.session import work_path
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # Items 0.8 alike differ in about 10 of 64 bits; 23 or more have odds below one in 100,000.
 RADIUS = 23
 BLOCKS = 8
+# Which differences of two blocks leave room for fingerprints within the radius.
+NEAR_BYTES = np.array([bin(v).count("1") <= RADIUS // BLOCKS for v in range(256)])
+# Windows whose fingerprints are held at a time.
+WINDOWS_AT_ONCE = 4_096
 # Items looked up in one pass over the documents: a few hundred MB of index at most.
 ITEMS_PER_PASS = 20_000
 
@@ -53,18 +61,34 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Benchmark items of one length, indexed by fingerprint block."""
+    """Benchmark items of one length, indexed by rare shingle and by fingerprint block."""
 
     def __init__(self, n_words: int, items: list[tuple[int, np.ndarray]]):
         self.n_words, self.items = n_words, items
         self.width = min(SHINGLE_WORDS, n_words)
         self.n_shingles = n_words - self.width + 1
         self.prints = np.array([fingerprints(s, self.n_shingles)[0] for _, s in items], dtype="<u8")
-        near = np.array([bin(v).count("1") <= RADIUS // BLOCKS for v in range(256)])
-        values = np.arange(256)
-        blocks = self.prints.view(np.uint8).reshape(-1, BLOCKS)
-        #: For each block and value, whether an item's block is near enough to it.
-        self.near = np.stack([near[values[:, None] ^ blocks[None, :, b]] for b in range(BLOCKS)])
+        self.blocks = self.prints.view(np.uint8).reshape(-1, BLOCKS)
+        # A match lacks at most this many of an item's shingles, so it holds one of the rarest of one more.
+        rare = int(self.n_shingles * (1 - MIN_SIMILARITY) + 1e-9) + 1
+        shingles = np.concatenate([s for _, s in items])
+        values, place, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        frequency = counts[place].reshape(len(items), -1)
+        chosen = np.argsort(frequency, axis=1, kind="stable")[:, :rare]
+        keys = np.take_along_axis(shingles.reshape(len(items), -1), chosen, axis=1).ravel()
+        owners = np.repeat(np.arange(len(items)), chosen.shape[1])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.owners = keys[order], owners[order]
+
+    def candidates(self, shingles: np.ndarray, hits: np.ndarray) -> dict[int, np.ndarray]:
+        """For each item with a rare shingle in the text, where such shingles stand."""
+        places = np.flatnonzero(hits)
+        low, high = np.searchsorted(self.keys, shingles[places]), np.searchsorted(self.keys, shingles[places], side="right")
+        found = defaultdict(list)
+        for at, a, b in zip(places[high > low], low[high > low], high[high > low]):
+            for owner in self.owners[a:b]:
+                found[int(owner)].append(at)
+        return {owner: np.unique(at) for owner, at in found.items()}
 
     def search(self, shingles: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Item, first word and similarity of the best matching window for each item found."""
@@ -74,29 +98,35 @@ class ItemIndex:
         total = np.concatenate([[0], np.cumsum(hits)])
         # With k known shingles of m, a window is at most k / (m + n - k) like any item of n.
         known = total[size:] - total[:-size]
-        at = np.flatnonzero(known * (1 + MIN_SIMILARITY) >= (size + self.n_shingles) * MIN_SIMILARITY - 1e-9)
-        if not len(at):
+        enough = known * (1 + MIN_SIMILARITY) >= (size + self.n_shingles) * MIN_SIMILARITY - 1e-9
+        if not enough.any():
             return
-        # Fingerprint each stretch of neighbouring windows by itself.
-        prints = np.empty(len(at), dtype="<u8")
-        cuts = np.flatnonzero(np.diff(at) > 1) + 1
-        for first, last in zip([0, *cuts], [*cuts, len(at)]):
-            prints[first:last] = fingerprints(shingles[at[first] : at[last - 1] + size], size)
-        blocks = prints.view(np.uint8).reshape(-1, BLOCKS)
-        listed = np.logical_or.reduce([self.near[b][blocks[:, b]] for b in range(BLOCKS)])
-        windows, items = np.nonzero(listed)
-        distance = np.bitwise_count(prints[windows] ^ self.prints[items])
-        best: dict[int, tuple[int, float]] = {}
-        order = np.argsort(distance, kind="stable")
-        for w, i in zip(windows[order][distance[order] <= RADIUS], items[order][distance[order] <= RADIUS]):
-            if best.get(i, (0, 0.0))[1] == 1.0:
-                continue
-            start = at[w]
-            likeness = weighted_similarity(shingles[start : start + size], self.items[i][1])
-            if likeness >= MIN_SIMILARITY and likeness > best.get(i, (0, 0.0))[1]:
-                best[i] = int(start), likeness
-        for i, (start, likeness) in best.items():
-            yield self.items[i][0], start, likeness
+        for item, places in self.candidates(shingles, hits).items():
+            best = 0, 0.0
+            # Windows that hold one of the places, in stretches without a gap.
+            for stretch in np.split(places, np.flatnonzero(np.diff(places) >= size) + 1):
+                first, last = max(int(stretch[0]) - size + 1, 0), min(int(stretch[-1]), len(enough) - 1)
+                for start in range(first, last + 1, WINDOWS_AT_ONCE):
+                    stop = min(start + WINDOWS_AT_ONCE, last + 1)
+                    if best[1] < 1.0 and enough[start:stop].any():
+                        best = max(best, self._best_window(shingles, item, start, stop, size, enough), key=lambda b: b[1])
+            if best[1] >= MIN_SIMILARITY:
+                yield self.items[item][0], *best
+
+    def _best_window(self, shingles: np.ndarray, item: int, start: int, stop: int, size: int, enough: np.ndarray) -> tuple[int, float]:
+        """The window most like the item among those that start in a stretch of the text."""
+        prints = fingerprints(shingles[start : stop + size - 1], size)
+        near = (NEAR_BYTES[prints.view(np.uint8).reshape(-1, BLOCKS) ^ self.blocks[item]]).any(axis=1)
+        distance = np.bitwise_count(prints ^ self.prints[item])
+        windows = np.flatnonzero(near & (distance <= RADIUS) & enough[start:stop])
+        best = 0, 0.0
+        for w in windows[np.argsort(distance[windows], kind="stable")]:
+            likeness = weighted_similarity(shingles[start + w : start + w + size], self.items[item][1])
+            if likeness > best[1]:
+                best = int(start + w), likeness
+            if likeness == 1.0:
+                break
+        return best
 
 
 class KnownShingles:
@@ -152,21 +182,38 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     comes back once; null and empty texts hold no item, and neither do items
     without words match anything.  Repeated items are all reported.
 
-    The benchmark is read in passes of ``ITEMS_PER_PASS`` items, so what is sent
-    to the executors stays bounded however large it is.
+    A benchmark of more than ``ITEMS_PER_PASS`` items is read in several passes, each
+    with a job of its own over the texts, so that neither the driver nor a task holds
+    more items than that.
     """
     name = free_name(docs, "benchmark_items")
     items = benchmark.select(F.col(item_id).cast("bigint").alias("id"), F.col(item_text).alias("text"))
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    found = []
+    if passes == 1:
+        return docs.withColumn(name, _searcher(items)(F.col(text)))
+    row = free_name(docs, "_row")
+    numbered = _stage(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    found = None
     for k in range(passes):
-        chosen = items if passes == 1 else items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k)
-        indexes = build_indexes([(r["id"], r["text"]) for r in chosen.collect()])
-        found.append(_searcher(indexes)(F.col(text)))
-    return docs.withColumn(name, found[0] if passes == 1 else F.concat(*found))
+        search = _searcher(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k))
+        matches = numbered.select(F.col(row).alias("_found"), F.explode(search(F.col(text))).alias("match"))
+        matches = _stage(matches, f"pass-{k}")
+        found = matches if found is None else found.unionByName(matches)
+    place = F.struct("match.first_word", "match.item_id", "match")
+    matches = found.groupBy("_found").agg(F.transform(F.sort_array(F.collect_list(place)), lambda m: m["match"]).alias(name))
+    joined = numbered.join(matches, F.col(row) == F.col("_found"), "left").drop(row, "_found")
+    return joined.withColumn(name, F.coalesce(name, F.array().cast(MATCH_TYPE)))
 
 
-def _searcher(indexes: list):
+def _stage(df: DataFrame, name: str) -> DataFrame:
+    path = work_path(df.sparkSession, f"benchmark-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _searcher(items: DataFrame):
+    indexes = build_indexes([(r["id"], r["text"]) for r in items.collect()])
+
     @F.pandas_udf(MATCH_TYPE)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

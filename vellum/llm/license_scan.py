@@ -3,9 +3,9 @@
 Licence phrases and notices are templates: word sequences with a label.  The
 index maps each template's rarest words (highest inverse document frequency
 over the whole corpus) to their positions in it.  Where a file holds such a
-word, the difference of the two positions says where the template would start;
-only those places are compared, word by word, and a notice counts only if its
-key phrase stands there too.
+word, the difference of the two positions says where the template would start.
+Places that at least two rare words of a notice agree on are compared, word by
+word, and a notice counts only if its key phrase stands at its place there.
 
 The index is bounded by the templates, so it is part of the projection; files
 are scanned without a shuffle.
@@ -41,8 +41,9 @@ NOTICES = [
     ("cc-by", "creative commons attribution 4 0", "licensed under the creative commons attribution 4 0 international license"),
 ]
 
-# Index words per notice, and the share of a notice's words that must agree.
-RARE_WORDS = 3
+# Index words per notice, how many of them must agree on a place, and the share of all words that must stand there.
+RARE_WORDS = 4
+MIN_RARE_WORDS = 2
 MIN_AGREEMENT = 0.8
 
 
@@ -74,10 +75,13 @@ def _start(hits: Column, word: str, position: int) -> Column:
     return F.transform(F.filter(hits, lambda h: h["word"] == word), lambda h: h["at"] - position)
 
 
-def _starts(hits: Column, index: list[tuple[int, str]]) -> Column:
-    """Where a template would start, given the places of its index words."""
-    starts = F.concat(*[_start(hits, word, position) for position, word in index])
-    return F.filter(F.array_distinct(starts), lambda s: s >= 0)
+def _starts(hits: Column, index: list[tuple[int, str]], least: int = 1) -> Column:
+    """Where a template would start, by the places of at least so many of its index words."""
+    postings = [_start(hits, word, position) for position, word in index]
+    starts = F.filter(F.array_distinct(F.concat(*postings)), lambda s: s >= 0)
+    if least == 1:
+        return starts
+    return let(F.array(*postings), lambda p: F.filter(starts, lambda s: F.size(F.filter(p, lambda one: F.array_contains(one, s))) >= least))
 
 
 def _agreement(words: Column, start: Column, template: list[str]) -> Column:
@@ -91,9 +95,11 @@ def _whole(words: Column, hits: Column, template: list[str], index: list[tuple[i
     return F.filter(_starts(hits, index), lambda s: _agreement(words, s, template) == 1.0)
 
 
-def _best(words: Column, hits: Column, template: list[str], index: list[tuple[int, str]]) -> Column:
-    """The best agreement over all starts; null if there is none."""
-    return F.array_max(F.transform(_starts(hits, index), lambda s: _agreement(words, s, template)))
+def _best(words: Column, hits: Column, template: list[str], index: list[tuple[int, str]], key: list[str]) -> Column:
+    """The best agreement over all starts where the key phrase stands at its place; null if there is none."""
+    at = next(i for i in range(len(template)) if template[i : i + len(key)] == key)
+    agreed = lambda s: F.when(_agreement(words, s + at, key) == 1.0, _agreement(words, s, template))
+    return F.array_max(F.transform(_starts(hits, index, MIN_RARE_WORDS), agreed))
 
 
 def scan_licences(docs: DataFrame, text: str = "text", frequencies: dict[str, int] | None = None) -> DataFrame:
@@ -116,9 +122,8 @@ def scan_licences(docs: DataFrame, text: str = "text", frequencies: dict[str, in
         places = [_whole(words, hits, t, index) for _, t, index in phrases]
         found = []
         for label, key, t, index in notices:
-            best = _best(words, hits, t, index)
-            stated = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")).contains(f" {key} ")
-            found.append(F.when((best >= MIN_AGREEMENT) & stated, F.struct(F.lit(label).alias("label"), best.alias("share"))))
+            best = _best(words, hits, t, index, key.split())
+            found.append(F.when(best >= MIN_AGREEMENT, F.struct(F.lit(label).alias("label"), best.alias("share"))))
         named = [F.when(F.size(p) > 0, F.struct(F.lit(label).alias("label"), F.lit(1.0).alias("share"))) for (label, *_), p in zip(phrases, places)]
         return F.struct(
             F.size(words).cast("long").alias("n_words"),

@@ -67,7 +67,8 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of each document, on four-word shingles."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return near_duplicate_groups(docs, width=4)
+    groups = near_duplicate_groups(docs, width=4)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:

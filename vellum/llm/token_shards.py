@@ -5,7 +5,8 @@ Parquet dataset.  A block holds
 
 * ``payload``: the ids of its documents back to back, little-endian, two bytes
   each if the vocabulary allows it (``id_bytes``);
-* ``doc_ids`` and ``n_tokens``: its documents in order;
+* ``doc_ids`` and ``offsets``: its documents in order, and where the ids of each
+  begin; ``n_ids``: how many ids there are;
 * ``seeds``, ``fingerprints``, ``places``: a minimal perfect hash of the keys.  A
   key's bucket gives a seed, the seed gives its slot, and the slot holds the
   key's fingerprint and its document's place in the block.  A lookup reads one
@@ -20,9 +21,9 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
@@ -38,7 +39,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 MASK = (1 << 64) - 1
 
 BLOCK_SCHEMA = (
-    "task int, start bigint, first_id bigint, last_id bigint, id_bytes int, doc_ids array<bigint>, n_tokens array<bigint>,"
+    "task int, start bigint, n_ids bigint, first_id bigint, last_id bigint, id_bytes int, doc_ids array<bigint>, offsets array<bigint>,"
     "seeds array<int>, fingerprints array<bigint>, places array<int>, payload binary"
 )
 
@@ -173,8 +174,8 @@ def _writer(tokenizer: str, id_bytes: int, end_id: int):
                     keys.setdefault(key, place)
             seeds, fingerprints, places = build_index(keys)
             row = {
-                "task": task, "start": start, "first_id": min(keys, default=None), "last_id": max(keys, default=None), "id_bytes": id_bytes,
-                "doc_ids": doc_ids, "n_tokens": [len(p) // id_bytes for p in payloads],
+                "task": task, "start": start, "n_ids": size, "first_id": min(keys, default=None), "last_id": max(keys, default=None), "id_bytes": id_bytes,
+                "doc_ids": doc_ids, "offsets": [end - len(p) // id_bytes for p, end in zip(payloads, accumulate(len(p) // id_bytes for p in payloads))],
                 "seeds": seeds, "fingerprints": fingerprints, "places": places, "payload": b"".join(payloads),
             }
             return pa.RecordBatch.from_pylist([row], schema=_ARROW_SCHEMA)
@@ -199,8 +200,8 @@ def _writer(tokenizer: str, id_bytes: int, end_id: int):
 
 _ARROW_SCHEMA = pa.schema(
     [
-        ("task", pa.int32()), ("start", pa.int64()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("id_bytes", pa.int32()),
-        ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())),
+        ("task", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("id_bytes", pa.int32()),
+        ("doc_ids", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())),
         ("seeds", pa.list_(pa.int32())), ("fingerprints", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())), ("payload", pa.binary()),
     ]
 )
@@ -224,26 +225,52 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, path: str, end_id:
     ordered.mapInArrow(_writer(tokenizer, id_bytes, end_id), BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
-def _read_block(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for row in frame.itertuples():
-            ids = np.frombuffer(row.payload, dtype=f"<u{row.id_bytes}").astype("<u4")
-            counts = np.asarray(row.n_tokens, dtype=np.int64)
-            ends = np.cumsum(counts)
-            crcs = [zlib.crc32(ids[end - n : end]) for n, end in zip(counts, ends)]
-            doc_ids = pd.array([None if k is None or k != k else int(k) for k in row.doc_ids], dtype="Int64")
-            yield pd.DataFrame({"doc_id": doc_ids, "start": row.start + row.before + ends - counts, "n_tokens": counts, "ids_crc32": crcs})
+class Block:
+    """One block of a shard, read through its index."""
+
+    def __init__(self, row: dict):
+        self.ids = np.frombuffer(row["payload"], dtype=f"<u{row['id_bytes']}")
+        self.doc_ids, self.offsets = row["doc_ids"], [*row["offsets"], row["n_ids"]]
+        self.index = row["seeds"], row["fingerprints"], row["places"]
+
+    def find(self, key: int) -> Iterator[int]:
+        """Places of the documents with this id, which stand side by side; none if the block has no such id."""
+        place = find_place(key, *self.index)
+        while place is not None and place < len(self.doc_ids) and self.doc_ids[place] == key:
+            yield place
+            place += 1
+
+    def token_ids(self, place: int) -> np.ndarray:
+        return self.ids[self.offsets[place] : self.offsets[place + 1]]
+
+
+_DIGESTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
+
+
+def _read_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            (row,) = batch.slice(i, 1).to_pylist()
+            block, found = Block(row), []
+            # Documents without an id have no key; they stand first.
+            unnamed = [place for place, key in enumerate(block.doc_ids) if key is None]
+            for key, place in [*((None, p) for p in unnamed), *((k, p) for k in dict.fromkeys(block.doc_ids) if k is not None for p in block.find(k))]:
+                ids = block.token_ids(place)
+                found.append((key, row["start"] + row["before"] + block.offsets[place], len(ids), zlib.crc32(ids.astype("<u4"))))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), _DIGESTS.types)], schema=_DIGESTS)
 
 
 def read_token_digests(spark: SparkSession, path: str) -> DataFrame:
-    """Per document, from the files alone: where its ids start, how many there are, and their CRC-32 as 32-bit integers."""
+    """Per document, from the files alone: where its ids start, how many there are, and their CRC-32 as 32-bit integers.
+
+    Each document is looked up by its id through its block's index.
+    """
     blocks = spark.read.parquet(path)
-    totals = blocks.select("task", F.aggregate("n_tokens", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("n")).groupBy("task").agg(F.sum("n").alias("n"))
+    totals = blocks.groupBy("task").agg(F.sum("n_ids").alias("n"))
     # One row for each task that wrote, so small enough for one window and to broadcast.
     earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select("task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    placed = blocks.join(F.broadcast(before), "task").select("start", "before", "id_bytes", "doc_ids", "n_tokens", "payload")
-    return placed.mapInPandas(_read_block, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return blocks.join(F.broadcast(before), "task").mapInArrow(_read_digests, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def fetch_token_ids(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
@@ -253,18 +280,14 @@ def fetch_token_ids(spark: SparkSession, path: str, keys: list[int]) -> DataFram
     says where the document's ids stand.
     """
 
-    def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                found, ends = [], np.cumsum(row.n_tokens)
-                ids = np.frombuffer(row.payload, dtype=f"<u{row.id_bytes}")
-                for key in keys:
-                    place = find_place(key, row.seeds, row.fingerprints, row.places)
-                    while place is not None and place < len(row.doc_ids) and row.doc_ids[place] == key:
-                        found.append((key, ids[ends[place] - row.n_tokens[place] : ends[place]].astype(np.int64)))
-                        place += 1
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = Block(batch.slice(i, 1).to_pylist()[0])
+                found = [(key, block.token_ids(place).astype(np.int64)) for key in keys for place in block.find(key)]
                 if found:
-                    yield pd.DataFrame(found, columns=["doc_id", "ids"])
+                    names, ids = zip(*found)
+                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(ids, pa.list_(pa.int64()))], ["doc_id", "ids"])
 
     near = F.exists(F.array(*[F.lit(k).cast("bigint") for k in keys]), lambda k: k.between(F.col("first_id"), F.col("last_id")))
-    return spark.read.parquet(path).where(near).mapInPandas(fetch, "doc_id bigint, ids array<bigint>")
+    return spark.read.parquet(path).where(near).mapInArrow(fetch, "doc_id bigint, ids array<bigint>")
