@@ -28,6 +28,7 @@ from vellum.functions.columns import (
     strip_spaces,
     utc_date,
 )
+from vellum.operators.ranks import split_by_key
 from vellum.operators.verdicts import ISSUE
 from vellum.schema import EXPORT_COLUMNS, PER_DRAWING_ATTRIBUTES, STANDARD_STATUSES
 
@@ -345,16 +346,19 @@ def unknown_engineer_names(raw: DataFrame, engineers: DataFrame) -> DataFrame:
 
 
 def duplicate_key_report(raw: DataFrame) -> DataFrame:
-    """Every repeated exact (drawing_number, revision) key: copies, files and distinct payloads."""
-    rows = raw.where(~is_blank("drawing_number"))
+    """Every repeated exact (drawing_number, revision) key: copies, files and distinct payloads.
+
+    Repeated keys are found on the key columns alone; only their rows are compared.
+    """
+    keys = ["drawing_number", "revision"]
+    groups = split_by_key(raw.where(~is_blank("drawing_number")), keys)
     return (
-        rows.groupBy("drawing_number", "revision")
+        groups.repeated.groupBy(*keys)
         .agg(
-            _count().alias("rows"),
+            F.sum(groups.count).alias("rows"),
             F.count_distinct("source_file").alias("files"),
             F.count_distinct(F.struct(*EXPORT_COLUMNS)).alias("variants"),
         )
-        .where(F.col("rows") > 1)
         .withColumn("exact_copies", F.col("variants") == 1)
     )
 
