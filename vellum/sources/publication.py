@@ -181,6 +181,36 @@ def update_rows(
     return len(affected)
 
 
+def replace_rows(
+    spark: SparkSession,
+    path: str,
+    removed: DataFrame,
+    added: DataFrame,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS),
+) -> None:
+    """Take out the rows whose key is in ``removed`` (NULL equals NULL) and add ``added``, in one step.
+
+    A row may so move to another partition.  Only partitions that lose or get
+    rows are written again; the driver gets their names.
+    """
+    gone = removed.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    same_key = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    losing = read_curated(spark, path, partition_by).join(gone, same_key, "left_semi").select(*partition_by)
+    touched = [tuple(r) for r in losing.union(added.select(*partition_by)).distinct().collect()]
+    if touched:
+        stays = read_partitions(spark, path, touched, partition_by).join(gone, same_key, "left_anti")
+        replace_partitions(stays.unionByName(added, allowMissingColumns=True), path, touched, partition_by)
+
+
+def restore_version(spark: SparkSession, path: str, number: int) -> None:
+    """Make the rows of an earlier version the current ones again, in one step and without writing any row."""
+    current = current_version(spark, path)
+    if current is not None and current.number != number:
+        earlier = read_version(spark, path, number)
+        _switch(spark, path, Version(current.number + 1, earlier.schema, earlier.folders))
+
+
 def compact_partitions(spark: SparkSession, path: str, partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)) -> None:
     """Rewrite the partitions that have several data files so that each has one, in one step for all."""
     version = current_version(spark, path)
@@ -236,6 +266,13 @@ def read_curated(spark: SparkSession, path: str, partition_by: Sequence[str] = t
     return _read(spark, path, version, version.folders)
 
 
+def read_differing(spark: SparkSession, path: str, first: int, second: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of two versions, without the partitions whose files both share."""
+    one, two = read_version(spark, path, first), read_version(spark, path, second)
+    shared = set(one.folders) & set(two.folders)
+    return tuple(_read(spark, path, v, [f for f in v.folders if f not in shared]) for v in (one, two))
+
+
 def read_partitions(
     spark: SparkSession, path: str, partitions: Iterable[Sequence[int | None]], partition_by: Sequence[str] = tuple(DATE_PART_COLUMNS)
 ) -> DataFrame:
