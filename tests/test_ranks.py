@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vellum.operators import generate as G
 from vellum.operators import ranks
 from vellum.operators.metrics import run_summary
+from vellum.operators.reports import duplicate_key_report
 from vellum.operators.verdicts import flag_rows
 from vellum.plans.curation import CurationConfig, run_curation
 from vellum.session import work_path
@@ -105,3 +106,20 @@ def test_no_choice_sorts_whole_rows(spark, sf001):
         assert not any("drawing_title" in line for line in sorts)
     assert "Sort" not in sample._jdf.queryExecution().sparkPlan().toString()
     assert run_summary(flag_rows(copies.drop("is_copy"))).first().duplicate_count >= 10
+
+
+def test_rows_of_single_keys_stay_where_they_are_read(spark, sf001, small_partitions):
+    groups = ranks.split_by_key(tables.drawing_revisions(spark, sf001), ["drawing_number", "revision"])
+    plan = groups.single._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "SortMergeJoin" not in plan and len(shuffles) == 2 and not any("drawing_number" in line for line in shuffles)
+
+
+def test_verdicts_hold_where_all_keys_share_the_filter(spark, sf001, monkeypatch):
+    raw = tables.drawing_revisions(spark, sf001)
+    expected = Counter(tuple(r) for r in flag_rows(raw).collect())
+    repeated = Counter(tuple(r) for r in duplicate_key_report(raw).collect())
+    monkeypatch.setattr(ranks, "FILTER_WORDS", 1)
+    assert Counter(tuple(r) for r in flag_rows(raw).collect()) == expected
+    assert Counter(tuple(r) for r in duplicate_key_report(raw).collect()) == repeated
+    assert min(r[2] for r in repeated) > 1
