@@ -1,6 +1,8 @@
 """The cleaning run's verdicts, metrics and outputs against plain SQL and edge rows."""
 
 import datetime as dt
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from vellum.operators import metrics as M
 from vellum.operators.register import conform_register
 from vellum.operators.verdicts import clean_rows, flag_rows, quarantined_rows
 from vellum.plans import cleaning
+from vellum.plans.curation import stage_flagged
 from vellum.schema import RAW_SCHEMA
-from vellum.sources import publication
+from vellum.sources import publication, tables
 from vellum.testing import assert_same_rows
 
 
@@ -108,3 +111,15 @@ def test_register_merges_spellings_of_a_revision(spark):
         ("D1", "A", 4, "Approved", dt.date(2025, 2, 3), 2),
         ("D1", None, None, None, None, 1),
     }
+
+
+def test_staging_leaves_no_shuffle_files(spark, sf001):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(str(d)) for d in manager.localDirsString()]
+    shuffles = lambda: {f for d in folders for f in d.glob("*/shuffle_*.data")}
+    before = shuffles()
+    staged, _ = stage_flagged(spark, flag_rows(tables.drawing_revisions(spark, sf001)))
+    deadline = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffles() - before and staged.count() > 0
