@@ -156,3 +156,19 @@ def test_update_after_a_removal_brings_the_row_back(spark):
     assert state(gone) == [(True, "Draft")]
     assert state(C.apply_changes(gone, change(2, "U", 1))) == [(True, "Draft")]
     assert state(C.apply_changes(gone, change(2, "U", 3))) == [(False, "Approved")]
+
+
+def test_large_writes_stay_where_they_are_until_files_are_many(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "large")
+    rows = spark.range(0, 60, 1, 3).selectExpr("id", "2025 AS issued_year", "int(id % 2) + 1 AS issued_month")
+    files = lambda: {r.files for r in publication.partition_file_counts(spark, path).collect()}
+    publication.write_curated(rows, path, rows=publication.LARGE_ROWS + 1)
+    assert files() == {3}
+    monkeypatch.setattr(publication, "LARGE_BYTES", 0)
+    months = [(2025, 1), (2025, 2)]
+    publication.replace_partitions(rows, path, months)
+    assert files() == {3}
+    monkeypatch.setattr(publication, "MANY_FILES", 2)
+    publication.replace_partitions(rows, path, months)
+    assert files() == {1}
+    assert sorted(r.id for r in publication.read_curated(spark, path).collect()) == list(range(60))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.columns import is_blank
+from vellum.operators.ranks import split_by_match
 from vellum.operators.verdicts import DUPLICATE_LABEL, ISSUE, clean_rows, default_order, flag_rows
 from vellum.schema import EXPORT_COLUMNS, KEY_COLUMNS
 
@@ -34,13 +35,15 @@ def latest_issues(published: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Each published row's last issue, with the number of issues and what it changes.
 
     A row's other issues are the quarantined duplicates of its key, so only those are
-    grouped, partially in each task.  ``_vellum_replaced`` holds the published row
-    where another one takes its place, else NULL.
+    grouped, partially in each task, and joined with the published rows that may have
+    some.  ``_vellum_replaced`` holds the published row where another one takes its
+    place, else NULL.
     """
     order = default_order(quarantined.drop(ISSUE), KEY_COLUMNS)
-    again = quarantined.where(F.col(ISSUE) == DUPLICATE_LABEL).groupBy(*named_keys(KEY_COLUMNS))
-    again = again.agg(F.max(F.struct(*order)).alias("_again"), F.count(F.lit(1)).alias("_copies"))
-    rows = published.select(*KEY_COLUMNS, F.struct(*order).alias("_before")).join(again, same_key(KEY_COLUMNS), "left")
+    duplicates = quarantined.where(F.col(ISSUE) == DUPLICATE_LABEL)
+    again = duplicates.groupBy(*named_keys(KEY_COLUMNS)).agg(F.max(F.struct(*order)).alias("_again"), F.count(F.lit(1)).alias("_copies"))
+    several, single = split_by_match(published.select(*KEY_COLUMNS, F.struct(*order).alias("_before")), KEY_COLUMNS, duplicates)
+    rows = several.join(again, same_key(KEY_COLUMNS), "left").unionByName(single, allowMissingColumns=True)
     rows = rows.withColumn("_last", F.greatest("_before", "_again"))
     return rows.select(
         *[F.col(f"_last.{c}").alias(c) for c in quarantined.columns if c != ISSUE],
