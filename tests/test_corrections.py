@@ -4,12 +4,13 @@ import datetime as dt
 
 import pytest
 
+from vellum.operators.corrections import altered_revisions
 from vellum.operators.verdicts import flag_rows
 from vellum.plans import corrections
 from vellum.plans.cleaning import _config
 from vellum.plans.curation import run_curation
 from vellum.plans.repairs import read_quarantine
-from vellum.schema import KEY_COLUMNS, PUBLISHED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from vellum.schema import EXPORT_COLUMNS, KEY_COLUMNS, PUBLISHED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from vellum.sources import publication
 from vellum.testing import assert_same_rows, multiset
 
@@ -104,3 +105,13 @@ def test_an_undone_version_gives_back_its_rows(spark, cleaned):
     corrections.undo_version(spark, config, 1)
     corrections.undo_version(spark, config, 1)
     assert _stores(spark, config) == before
+
+
+def test_a_value_that_moves_to_an_empty_column_is_an_alteration(spark):
+    columns = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
+    row = lambda number, **values: tuple({"drawing_number": number, "revision": "A", **values}.get(c) for c in EXPORT_COLUMNS)
+    before = spark.createDataFrame([row("D1", drawn_by="X"), row("D2", drawn_by="X"), row("D3")], columns)
+    after = spark.createDataFrame([(*row("D1", checked_by="X"), 7), (*row("D2", drawn_by="X"), 8)], f"{columns}, change bigint")
+    removals = spark.createDataFrame([("D3", "A", 9)], "drawing_number string, revision string, change_id bigint")
+    found = altered_revisions(before, after, removals, "change").collect()
+    assert sorted(map(tuple, found), key=str) == [("D1", "A", "changed", ["drawn_by", "checked_by"], 7), ("D3", "A", "removed", None, 9)]

@@ -74,6 +74,12 @@ def altered_revisions(before: DataFrame, after: DataFrame, removals: DataFrame,
     ``change_col`` of ``after`` says which change a row got last; ``removals`` names
     the change that removed a key.
     """
+    # Most rows are the same in both, which hashes of 128 bits show; only the others are compared whole.
+    content = lambda salt: F.xxhash64(F.lit(salt), *[part for c in EXPORT_COLUMNS for part in (F.col(c), F.col(c).isNull())])
+    kept = after.select(*named_keys(KEY_COLUMNS), content(0).alias("_new0"), content(1).alias("_new1"))
+    held = before.select(*KEY_COLUMNS, content(0).alias("_old0"), content(1).alias("_old1"))
+    differing = held.join(kept, [*same_key(KEY_COLUMNS), F.col("_old0") == F.col("_new0"), F.col("_old1") == F.col("_new1")], "left_anti")
+    before, after = (split_by_match(rows, KEY_COLUMNS, differing)[0] for rows in (before, after))
     old = before.select(*KEY_COLUMNS, F.struct(*EXPORT_COLUMNS).alias("_old"))
     new = after.select(*named_keys(KEY_COLUMNS), F.struct(*EXPORT_COLUMNS).alias("_new"), F.col(change_col).alias("_applied"))
     gone = removals.groupBy(*named_keys(KEY_COLUMNS, "_r")).agg(F.max("change_id").alias("_removal"))
