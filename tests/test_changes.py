@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from vellum.operators import changes as C
 from vellum.plans import changes
@@ -105,3 +106,22 @@ def test_sessions_run_on_past_midnight(spark):
     df = spark.createDataFrame(rows, "change_id bigint, drawing_number string, revision string, changed_at timestamp, changed_by string")
     got = sorted((r.session_start, r.session_end, r.changes, r.revisions) for r in C.change_sessions(df).collect())
     assert got == [(times[0], times[2], 3, 2), (times[3], times[3], 1, 1)]
+
+
+def test_rows_without_a_change_are_not_shuffled(spark):
+    values = [f"'old' AS {c}" for c in C.CHANGE_VALUE_COLUMNS]
+    current = spark.range(0, 400, 1, 4).selectExpr("'D' || id AS drawing_number", "IF(id % 2 = 0, 'A', 'B') AS revision", *values)
+    current = current.withColumn("read_by", F.spark_partition_id())
+    t0 = dt.datetime(2025, 1, 1)
+    winners = spark.createDataFrame(
+        [("D4", "A", "U", t0, 1, *["new"] * 5), ("D5", "B", "D", t0, 2, *[None] * 5), ("D6", "B", "U", t0, 3, *["new"] * 5)],
+        "drawing_number string, revision string, op string, changed_at timestamp, change_id bigint, " + ", ".join(f"{c} string" for c in C.CHANGE_VALUE_COLUMNS),
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more changes than a task can hold
+    try:
+        merged = C.apply_changes(current, winners).withColumn("written_by", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(merged) == 399 and [r.drawing_number for r in merged if r.status == "new"] == ["D4"]
+    assert len({(r.read_by, r.written_by) for r in merged if r.status == "old"}) <= 4 + 1  # D6 B may be looked up

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.columns import utc_date
+from vellum.operators.ranks import split_by_match
 from vellum.schema import CHANGE_VALUE_COLUMNS, KEY_COLUMNS
 
 LAST_CHANGE_ID = "last_change_id"
@@ -56,7 +57,8 @@ def apply_changes(current: DataFrame, winners: DataFrame, keys: Sequence[str] =
     value columns, NULLs included.  A newer 'D' removes the row; where ``current``
     has the column ``deleted``, the row stays as it was and is marked there, so
     that a still newer 'U' that arrives later brings it back.  Rows with no newer
-    change keep their values.  Changes for absent keys add nothing.
+    change keep their values.  Changes for absent keys add nothing.  Only rows that
+    may have a change are shuffled.
     """
     keys = list(keys)
     cur = current
@@ -65,7 +67,8 @@ def apply_changes(current: DataFrame, winners: DataFrame, keys: Sequence[str] =
             cur = cur.withColumn(name, F.lit(None).cast(kind))
     w = winners.select(*keys, F.struct("op", "changed_at", "change_id", *CHANGE_VALUE_COLUMNS).alias("_w"))
     newer = is_newer_change(F.col("_w.changed_at"), F.col("_w.change_id"), F.col(LAST_CHANGED_AT), F.col(LAST_CHANGE_ID))
-    joined = cur.join(w, keys, "left").withColumn("_newer", newer)
+    changed, unchanged = split_by_match(cur, keys, winners)
+    joined = changed.join(w, keys, "left").withColumn("_newer", newer)
     removed = F.coalesce(F.col("_w.op") == F.lit("D"), F.lit(False))
     values = {c: F.when(F.col("_newer") & ~removed, F.col(f"_w.{c}")).otherwise(F.col(c)) for c in CHANGE_VALUE_COLUMNS}
     values[LAST_CHANGE_ID] = F.when(F.col("_newer"), F.col("_w.change_id")).otherwise(F.col(LAST_CHANGE_ID))
@@ -74,7 +77,7 @@ def apply_changes(current: DataFrame, winners: DataFrame, keys: Sequence[str] =
         values[DELETED] = F.when(F.col("_newer"), removed).otherwise(F.col(DELETED))
     else:
         joined = joined.where(~(F.col("_newer") & removed))
-    return joined.select(*[values[c].alias(c) if c in values else F.col(c) for c in cur.columns])
+    return joined.select(*[values[c].alias(c) if c in values else F.col(c) for c in cur.columns]).unionByName(unchanged)
 
 
 def unmatched_changes(changes: DataFrame, current: DataFrame, keys: Sequence[str] = tuple(KEY_COLUMNS)) -> DataFrame:
