@@ -151,7 +151,7 @@ def init_state(published: DataFrame, paths: StateMergePaths, partition_by: Seque
         .withColumn(C.LAST_CHANGED_AT, F.lit(None).cast("timestamp"))
         .withColumn(C.DELETED, F.lit(False))
     )
-    publication.write_curated(start, paths.state, partition_by)
+    publication.write_curated(start, paths.state, partition_by, rows=published.count())
 
 
 def merge_batch(
