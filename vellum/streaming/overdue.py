@@ -25,11 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vellum.functions.columns import is_blank, iso_date
+from vellum.functions.columns import iso_date
 from vellum.operators.verdicts import ISSUE
 from vellum.schema import KEY_COLUMNS
-from vellum.streaming.batches import BATCH, earlier_batches, write_batch
-from vellum.streaming.curation import SEEN_COL, flag_batch
+from vellum.streaming.batches import BATCH, earlier_batches, in_few_tasks, write_batch
+from vellum.streaming.curation import flag_batch, keys_seen
 
 PENDING = "Pending Approval"
 DECIDED = ["Approved", "Rejected", "Superseded"]
@@ -85,8 +85,7 @@ def _watch_batch(spark: SparkSession, arrived: DataFrame, batch_id: int, paths:
     flagged = flag_batch(spark, rows, batch_id, paths.table("seen_keys")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(watched_revisions(flagged.where(F.col(ISSUE).isNull()), days), paths.table("watched"), batch_id)
-        new_keys = flagged.where(~F.col(SEEN_COL) & ~is_blank(KEY_COLUMNS[0])).select(*KEY_COLUMNS).distinct()
-        write_batch(new_keys, paths.table("seen_keys"), batch_id)
+        write_batch(keys_seen(in_few_tasks(flagged)), paths.table("seen_keys"), batch_id)
     finally:
         flagged.unpersist()
     decided = changes.where((F.col("op") == "D") | F.col("status").isin(DECIDED)).withColumn("decided_at", F.col("received_at"))
