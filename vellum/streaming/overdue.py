@@ -82,7 +82,8 @@ def _read(spark: SparkSession, paths: OverduePaths, name: str, columns: str, bat
 def _watch_batch(spark: SparkSession, arrived: DataFrame, batch_id: int, paths: OverduePaths, days: int) -> None:
     rows = arrived.where("_row IS NOT NULL").select("_row.*")
     changes = arrived.where("_change IS NOT NULL").select("_change.*")
-    flagged = flag_batch(spark, rows, batch_id, paths.table("seen_keys")).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = flag_batch(spark, rows, batch_id, paths.table("seen_keys"))
+    flagged = flagged.select(*KEY_COLUMNS, "client_name", "status", "issued_date", "landed_at", ISSUE).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(watched_revisions(flagged.where(F.col(ISSUE).isNull()), days), paths.table("watched"), batch_id)
         write_batch(keys_seen(in_few_tasks(flagged)), paths.table("seen_keys"), batch_id)
