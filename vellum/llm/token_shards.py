@@ -21,10 +21,12 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,8 +34,10 @@ from pyspark.sql import functions as F
 
 # A block is closed once it holds this many ids or documents.
 BLOCK_IDS, BLOCK_DOCS = 2_000_000, 10_000
-# Words, and stretches between spaces, whose ids one Python process remembers.
-MEMORY = 300_000
+# Text that is encoded together, so that what it repeats is encoded once.
+PIECE_BYTES = 16 << 20
+# What stands between two spaces or line feeds, with the space before it.
+STRETCH = re.compile(r" ?\S+")
 # How byte-level tokenizers of this family cut a text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 MASK = (1 << 64) - 1
@@ -91,79 +95,113 @@ def find_place(key: int, seeds, fingerprints, places) -> int | None:
     return int(places[slot]) if int(fingerprints[slot]) == key_hash(key) >> 32 else None
 
 
+def _pick(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of ``ids`` with the numbers ``which`` one after the other, and where each begins and the last ends."""
+    begins, sizes = starts[which], (ends - starts)[which]
+    cuts = np.concatenate([[0], np.cumsum(sizes)])
+    return ids[np.repeat(begins - cuts[:-1], sizes) + np.arange(cuts[-1])], cuts
+
+
 class StretchEncoder:
-    """Encodes texts with a byte-level ``tokenizers`` file, remembering the ids of their words.
+    """Encodes texts with a byte-level ``tokenizers`` file, each different word once.
 
     Such a tokenizer cuts a text into words, each with the single space before
-    it, and encodes word by word.  So a text's ids are those of its words, and
-    only new words go through the tokenizer, many at a time, with line feeds
-    between them.  Texts with any other white space are encoded whole, and so
-    are all texts if the file's settings are others.
+    it, and encodes word by word.  So a text's ids are those of its stretches
+    between spaces, and theirs those of their words.  Only different words go
+    through the tokenizer, already cut and in its own alphabet of bytes, which
+    saves most of its time.  Texts with any other white space are encoded whole,
+    and so are all texts if the file's settings are others.
     """
 
     def __init__(self, tokenizer: str, dtype: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer), dtype
+        self.tokenizer, self.word_tokenizer, self.dtype = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer), dtype
+        self.word_tokenizer.pre_tokenizer = None
         settings = json.loads(tokenizer)
         cutter = settings["pre_tokenizer"] or {}
         self.special = [t["content"] for t in settings["added_tokens"]]
         self.by_word = settings["normalizer"] is None and cutter.get("type") == "ByteLevel" and cutter.get("use_regex") and not cutter.get("add_prefix_space")
-        self.by_word = self.by_word and not any(re.search(r"\s", t) for t in self.special)
-        self.line_feed = self._whole("\n")
-        self.words: dict[str, bytes] = {}
-        self.stretches: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-        return np.array(encoded.ids, dtype=self.dtype).tobytes()
-
-    def _learn_words(self, words: list[str]) -> None:
+        self.by_word = self.by_word and all(re.fullmatch("[!-~]+", t) for t in self.special)
+        # These characters hold every byte that UTF-8 uses.
+        sample = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 0x800), 0xE000, 0xF000, *range(0x10000, 0x110000, 0x10000)]))
+        ((written, _),) = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(sample)
+        self.alphabet = dict(zip(sample.encode(), written))
+        self.line_feed = self._whole("\n")[0]
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.dtype)
+
+    def _encode_words(self, words: list[str]) -> np.ndarray:
+        """Ids of the words, with that of a line feed after each."""
+        feed, found = self.alphabet[ord("\n")], []
         for at in range(0, len(words), 4096):
-            some = words[at : at + 4096]
-            ids = np.frombuffer(self._whole("\n".join(some)), dtype=self.dtype)
-            cuts = np.flatnonzero(ids == np.frombuffer(self.line_feed, dtype=self.dtype)[0])
-            data, size = ids.tobytes(), ids.itemsize
-            starts, ends = [0, *((cuts + 1) * size).tolist()], [*(cuts * size).tolist(), len(data)]
-            self.words.update(zip(some, (data[a:b] for a, b in zip(starts, ends, strict=True)), strict=True))
-
-    def _learn(self, stretches: list[str]) -> None:
-        """Remember the ids of new stretches; None for one whose white space needs its whole text."""
-        if len(self.words) > MEMORY:
-            self.words.clear()
+            written = "\n".join(words[at : at + 4096]).encode().decode("latin-1").translate(self.alphabet).split(feed)
+            cut = [part for word in written for part in (word, feed)]
+            found += self.word_tokenizer.encode_batch_fast([cut], is_pretokenized=True, add_special_tokens=False)[0].ids
+        return np.array(found, dtype=self.dtype)
+
+    def _encode_stretches(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all stretches in one array, and where those of each begin and end; -1 for one that needs its whole text."""
         special = [t for t in self.special if t in "\n".join(stretches)]
-        cut = {s: WORDS.findall(s) for s in stretches if s and (s[1:] if s[:1] == " " else s).split() == [s.lstrip(" ")] and not any(t in s for t in special)}
-        self._learn_words([w for w in set().union(*cut.values()) if w not in self.words])
-        known = self.words.__getitem__
-        self.stretches.update((s, b"".join(map(known, cut[s])) if s in cut else None) for s in stretches)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes."""
-        if not self.by_word:
-            return [self._whole(t) for t in texts]
-        split = [[""] if "\0" in t else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for t in texts]
-        met = set().union(*split)
-        new = [s for s in met if s not in self.stretches]
-        if len(self.stretches) + len(new) > MEMORY:
-            self.stretches.clear()
-            new = list(met)
-        self._learn(new)
-        self.stretches["\n"] = self.line_feed
-        known, out = self.stretches.__getitem__, []
-        for text, parts in zip(texts, split):
-            try:
-                out.append(b"".join(map(known, parts)))
-            except TypeError:  # None: odd white space or a special token
-                out.append(self._whole(text))
+        plain = [i for i, s in enumerate(stretches) if STRETCH.fullmatch(s) and not any(t in s for t in special)]
+        # Every stretch ends with a line feed, which is word 0.
+        words = WORDS.findall("".join([stretches[i] + "\n" for i in plain]))
+        numbers = {w: i for i, w in enumerate(dict.fromkeys(["\n", *words]))}
+        ids = np.concatenate([np.array([self.line_feed], dtype=self.dtype), self._encode_words(list(numbers)[1:])])
+        feeds = np.flatnonzero(ids == self.line_feed)
+        which = np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        ids, cuts = _pick(ids, np.concatenate([[0], feeds[:-1] + 1]), np.concatenate([[1], feeds[1:]]), which)
+        last = cuts[np.flatnonzero(which == 0)]
+        starts, ends = np.full(len(stretches), -1), np.full(len(stretches), -1)
+        starts[plain], ends[plain] = np.concatenate([[0], last + 1])[:-1], last
+        if "\n" in stretches and len(last):
+            at = stretches.index("\n")
+            starts[at], ends[at] = last[0], last[0] + 1
+        return ids, starts, ends
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as bytes; null has none."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if not self.by_word or not len(texts):
+            return [self._whole(t).tobytes() for t in texts.to_pylist()]
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
+        parts = pc.split_pattern(marked, "\0")
+        coded, cuts = parts.flatten().dictionary_encode(), np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy())])
+        # Joined and split again, as a single string leaves Arrow much faster than many.
+        different = coded.dictionary.cast(pa.string())
+        stretches = pc.binary_join(pa.ListArray.from_arrays([0, len(different)], different), "\0")[0].as_py().split("\0")
+        ids, starts, ends = self._encode_stretches(stretches)
+        which = coded.indices.to_numpy()
+        joined, after = _pick(ids, starts, ends, which)
+        limits = after[cuts].tolist()
+        out = [joined[a:b].tobytes() for a, b in zip(limits, limits[1:])]
+        odd = np.searchsorted(cuts, np.flatnonzero(starts[which] < 0), side="right") - 1
+        for i in {*odd.tolist(), *np.flatnonzero(pc.match_substring(texts, "\0").to_numpy(zero_copy_only=False)).tolist()}:
+            out[i] = self._whole(texts[i].as_py()).tobytes()
         return out
 
 
+def _in_pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with some ``PIECE_BYTES`` of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+    piece = (np.cumsum(sizes) - sizes) // PIECE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, dtype: str) -> StretchEncoder:
+    """The encoder of this process, as loading the file takes a while."""
+    return StretchEncoder(tokenizer, dtype)
+
+
 def _writer(tokenizer: str, id_bytes: int, end_id: int):
     dtype = f"<u{id_bytes}"
     end = np.array([end_id], dtype=dtype).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, start = StretchEncoder(tokenizer, dtype), TaskContext.get().partitionId(), 0
+        encoder, task, start = _encoder(tokenizer, dtype), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         payloads: list[bytes] = []
 
@@ -182,10 +220,8 @@ def _writer(tokenizer: str, id_bytes: int, end_id: int):
 
         size = 0
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(ids), 256):
-                encoded = encoder.encode([t or "" for t in texts[at : at + 256].to_pylist()])
-                for key, data in zip(ids[at : at + 256], encoded):
+            for piece in _in_pieces(batch):
+                for key, data in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1))):
                     doc_ids.append(key)
                     payloads.append(data + end)
                     size += len(data) // id_bytes + 1
